@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.operators.sizing import sized_join
 from reviewlens.sources.catalog import ALL_TAG
 
 
@@ -40,13 +41,17 @@ def with_every_tag(reviews: DataFrame) -> DataFrame:
     return reviews.withColumn("tag", F.explode(tags))
 
 
-def with_percent(counts: DataFrame, count_col: str, by: Sequence[str], out: str = "percent") -> DataFrame:
+def with_percent(
+    counts: DataFrame, count_col: str, by: Sequence[str], out: str = "percent", few_groups: bool = True
+) -> DataFrame:
     """Add ``out`` = count / (sum of counts within ``by``) * 100.
 
-    ``by`` must be low-cardinality (report tags): the totals have one row per
-    group and are broadcast, so no window puts a whole tag into one task.
+    Totals are aggregated per group and joined back, so no window puts a
+    whole group into one task. With ``few_groups`` (report tags, whose number
+    is bounded by the catalog) the totals are broadcast directly; otherwise
+    they are broadcast only after a size check.
     """
     by = list(by)
     totals = counts.groupBy(*by).agg(F.sum(count_col).alias("_total"))
-    joined = counts.join(F.broadcast(totals), by)
+    joined = counts.join(F.broadcast(totals), by) if few_groups else sized_join(counts, totals, by)
     return joined.withColumn(out, F.col(count_col) / F.col("_total") * F.lit(100.0)).drop("_total")

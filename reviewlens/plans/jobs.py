@@ -9,9 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from reviewlens.functions import fields as fx
+from reviewlens.operators import calendar, listings, products, quality, sketches, users
 from reviewlens.plans import reports
 from reviewlens.sources import tables
-from reviewlens.sources.reviews import TYPED_COLUMNS, typed_reviews
+from reviewlens.sources.catalog import ALL_TAG, MUSIC_TAG, require_tag
+from reviewlens.sources.category_dump import category_blocks, category_path_rollup as path_rollup
+from reviewlens.sources.category_dump import product_categories
+from reviewlens.sources.dumps import DUMP_REVIEW_COLUMNS, dump_reviews, review_records
+from reviewlens.sources.reviews import TYPED_COLUMNS, select_fields, typed_reviews
 
 
 def load_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,3 +101,227 @@ def top_products_by_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_by_count(load_reviews(spark, tables_dir), "user_id")
+
+
+# ---------------------------------------------------------------- products and users
+
+
+def product_score_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_score_stats(load_reviews(spark, tables_dir))
+
+
+def product_first_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_first_score(load_reviews(spark, tables_dir))
+
+
+def product_score_slope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_score_slope(load_reviews(spark, tables_dir))
+
+
+def product_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_price(load_reviews(spark, tables_dir))
+
+
+def product_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_timeline(load_reviews(spark, tables_dir))
+
+
+def running_product_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.running_product_score(load_reviews(spark, tables_dir))
+
+
+def product_review_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_review_gaps(load_reviews(spark, tables_dir))
+
+
+def product_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_profile(load_reviews(spark, tables_dir))
+
+
+def user_review_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return users.user_review_history(load_reviews(spark, tables_dir))
+
+
+def user_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return users.user_profile(load_reviews(spark, tables_dir))
+
+
+def user_category_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return users.user_category_spread(load_reviews(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- review rows
+
+
+def review_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per review: word count, helpfulness percentage and whether the product ID is well formed."""
+    reviews = load_reviews(spark, tables_dir)
+    return reviews.select(
+        "source_file",
+        "line_no",
+        F.when(F.col("text").isNotNull(), fx.word_count(F.col("text"))).alias("word_count"),
+        fx.helpfulness_pct(F.col("helpful_votes"), F.col("total_votes")).alias("helpfulness_pct"),
+        fx.looks_like_id(F.col("product_id")).alias("id_valid"),
+    )
+
+
+def reviews_of_category(spark: SparkSession, tables_dir: str, tag: str = MUSIC_TAG) -> DataFrame:
+    """The typed reviews of one category tag (``ALL``: every review); an unknown tag is an error."""
+    require_tag(tables.read_table(spark, tables_dir, tables.CATALOG), tag)
+    reviews = load_reviews(spark, tables_dir)
+    if tag != ALL_TAG:
+        reviews = reviews.where(F.col("category") == tag)
+    return reviews.select(
+        "source_file", "line_no", "category", "product_id", "user_id", "price",
+        "score", "review_time", "helpfulness", "text",
+    )
+
+
+def select_review_fields(
+    spark: SparkSession, tables_dir: str, positions: tuple[int, ...] = (0, 7, 6)
+) -> DataFrame:
+    """Raw fields at ``positions`` (default product, time, score) of every distinct line."""
+    return select_fields(tables.read_table(spark, tables_dir, tables.REVIEW_LINES), positions)
+
+
+# ---------------------------------------------------------------- corpus by category and period
+
+
+def review_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar.review_totals(
+        load_reviews(spark, tables_dir), tables.read_table(spark, tables_dir, tables.CATALOG)
+    )
+
+
+def score_frequency_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar.score_frequency_by_category(load_reviews(spark, tables_dir))
+
+
+def monthly_review_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar.monthly_review_volume(load_reviews(spark, tables_dir))
+
+
+def score_by_year_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar.score_by_year_rollup(load_reviews(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def field_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.field_quality_profile(load_reviews(spark, tables_dir))
+
+
+def validate_review_lines(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    violations = quality.validate_review_lines(tables.read_table(spark, tables_dir, tables.REVIEW_LINES))
+    return quality.raise_if_any(violations, "review lines") if strict else violations
+
+
+def repeated_shard_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.repeated_shard_loads(tables.read_table(spark, tables_dir, tables.REVIEW_LINES))
+
+
+def cross_listed_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.cross_listed_reviews(tables.read_table(spark, tables_dir, tables.REVIEW_LINES))
+
+
+def late_review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_review_lines(load_reviews(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- approximate aggregates
+
+
+def approx_distinct_users_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_users_by_category(load_reviews(spark, tables_dir))
+
+
+def approx_distinct_products_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_products_by_month(load_reviews(spark, tables_dir))
+
+
+def approx_word_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_word_count_quantiles(load_reviews(spark, tables_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    reviews = load_reviews(spark, tables_dir)
+    return sketches.approx_price_quantiles(reviews, products.product_price(reviews))
+
+
+def approx_top_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_top_reviewers(load_reviews(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- raw dumps
+
+
+def load_dump_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review records assembled from the raw key-value dumps."""
+    return review_records(
+        tables.read_table(spark, tables_dir, tables.DUMP_LINES),
+        tables.read_table(spark, tables_dir, tables.CATALOG),
+    )
+
+
+def convert_review_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_dump_records(spark, tables_dir)
+
+
+def load_dump_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dump_reviews(load_dump_records(spark, tables_dir)).select(*DUMP_REVIEW_COLUMNS)
+
+
+def validate_converted_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.review_field_violations(load_dump_records(spark, tables_dir))
+
+
+def load_category_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category blocks assembled from the product category dump."""
+    return category_blocks(tables.read_table(spark, tables_dir, tables.CATEGORY_LINES))
+
+
+def convert_category_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_category_blocks(spark, tables_dir)
+
+
+def validate_category_blocks(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    violations = quality.category_block_violations(load_category_blocks(spark, tables_dir))
+    return quality.raise_if_any(violations, "category blocks") if strict else violations
+
+
+def product_category_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return product_categories(load_category_blocks(spark, tables_dir))
+
+
+def category_path_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return path_rollup(product_category_table(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reviews joined to listings
+
+
+def reviews_with_category_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.reviews_with_category_paths(
+        load_reviews(spark, tables_dir), product_category_table(spark, tables_dir)
+    )
+
+
+def score_frequency_by_category_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.score_frequency_by_category_path(reviews_with_category_paths(spark, tables_dir))
+
+
+def mean_score_by_category_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.mean_score_by_category_path(reviews_with_category_paths(spark, tables_dir))
+
+
+def unlisted_reviewed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.unlisted_reviewed_products(
+        load_reviews(spark, tables_dir), load_category_blocks(spark, tables_dir)
+    )
+
+
+def unreviewed_listed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listings.unreviewed_listed_products(
+        load_reviews(spark, tables_dir), product_category_table(spark, tables_dir)
+    )
