@@ -325,3 +325,13 @@ def unreviewed_listed_products(spark: SparkSession, tables_dir: str) -> DataFram
     return listings.unreviewed_listed_products(
         load_reviews(spark, tables_dir), product_category_table(spark, tables_dir)
     )
+
+
+# ---------------------------------------------------------------- the standard report run
+
+
+def report_suite(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
+    """Write the eight standard reports for music and the whole corpus under ``output_dir``."""
+    from reviewlens.plans.suite import run_report_suite
+
+    return run_report_suite(spark, load_reviews(spark, tables_dir), output_dir)

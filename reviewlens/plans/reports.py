@@ -30,6 +30,16 @@ def _pct(reviews: DataFrame) -> Column:
     return fx.helpfulness_pct(F.col("helpful_votes"), F.col("total_votes"))
 
 
+def _words(reviews: DataFrame) -> Column:
+    """Word count of a review: a stored ``word_count`` column if present, else counted from text.
+
+    NULL when the text is NULL, so filtering on it drops reviews without text.
+    """
+    if "word_count" in reviews.columns:
+        return F.col("word_count")
+    return F.when(F.col("text").isNotNull(), fx.word_count(F.col("text")))
+
+
 def score_frequency(reviews: DataFrame, tags: Sequence[str] = MUSIC_AND_ALL) -> DataFrame:
     """Reviews per score (NULL score included) and their percentage of the tag's reviews."""
     counts = (
@@ -52,24 +62,21 @@ def product_review_frequency(reviews: DataFrame, tags: Sequence[str] = MUSIC_AND
 
 def length_by_score(reviews: DataFrame, tags: Sequence[str] = MUSIC_AND_ALL) -> DataFrame:
     """Mean word count per score over reviews with text (NULL score included)."""
-    rows = reviews.where(F.col("text").isNotNull()).select(
-        "category", "score", fx.word_count(F.col("text")).alias("word_count")
+    rows = reviews.select("category", "score", _words(reviews).alias("_wc")).where(
+        F.col("_wc").isNotNull()
     )
-    return with_tags(rows, tags).groupBy("tag", "score").agg(F.avg("word_count").alias("avg_words"))
+    return with_tags(rows, tags).groupBy("tag", "score").agg(F.avg("_wc").alias("avg_words"))
 
 
 def length_by_helpfulness(reviews: DataFrame, tags: Sequence[str] = MUSIC_AND_ALL) -> DataFrame:
     """Mean word count per exact helpfulness percentage, over voted reviews at or below 100%."""
-    rows = reviews.where(F.col("text").isNotNull()).select(
-        "category",
-        _pct(reviews).alias("helpfulness_pct"),
-        fx.word_count(F.col("text")).alias("word_count"),
-    )
-    rows = rows.where(F.col("helpfulness_pct") <= 100.0)
+    rows = reviews.select(
+        "category", _pct(reviews).alias("helpfulness_pct"), _words(reviews).alias("_wc")
+    ).where(F.col("_wc").isNotNull() & (F.col("helpfulness_pct") <= 100.0))
     return (
         with_tags(rows, tags)
         .groupBy("tag", "helpfulness_pct")
-        .agg(F.avg("word_count").alias("avg_words"))
+        .agg(F.avg("_wc").alias("avg_words"))
     )
 
 
@@ -217,9 +224,9 @@ def price_score_correlation(reviews: DataFrame, tags: Sequence[str] = MUSIC_AND_
 
 def length_score_correlation(reviews: DataFrame, tags: Sequence[str] = MUSIC_AND_ALL) -> DataFrame:
     """Correlation of review word count and score over scored reviews with text."""
-    rows = reviews.where(F.col("score").isNotNull() & F.col("text").isNotNull()).select(
-        "category", "score", fx.word_count(F.col("text")).cast("double").alias("word_count")
-    )
+    rows = reviews.select(
+        "category", "score", _words(reviews).cast("double").alias("word_count")
+    ).where(F.col("score").isNotNull() & F.col("word_count").isNotNull())
     return with_tags(rows, tags).groupBy("tag").agg(
         _count().alias("n"), pearson("word_count", "score").alias("r")
     )
