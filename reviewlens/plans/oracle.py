@@ -23,7 +23,11 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The complete DuckDB query for job ``name``."""
-    text = (_SQL_DIR / f"{name}.sql").read_text()
+    return splice((_SQL_DIR / f"{name}.sql").read_text())
+
+
+def splice(text: str) -> str:
+    """Replace each ``{prelude}`` marker in ``text`` with that shared CTE list."""
     for prelude in _PRELUDES:
         marker = "{" + prelude + "}"
         if marker in text:
