@@ -335,3 +335,24 @@ def report_suite(spark: SparkSession, tables_dir: str, output_dir: str) -> DataF
     from reviewlens.plans.suite import run_report_suite
 
     return run_report_suite(spark, load_reviews(spark, tables_dir), output_dir)
+
+
+# ---------------------------------------------------------------- review graph
+
+
+def co_review_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reviewlens.operators import graph
+
+    return graph.co_review_components(load_reviews(spark, tables_dir))
+
+
+def product_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reviewlens.operators import graph
+
+    return graph.product_rank(load_reviews(spark, tables_dir))
+
+
+def product_co_review_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from reviewlens.operators import graph
+
+    return graph.product_co_review_pairs(load_reviews(spark, tables_dir))

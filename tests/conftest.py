@@ -13,6 +13,7 @@ def spark():
         .appName("reviewlens-tests")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.adaptive.enabled", "true")
         # A non-UTC zone shows that no job depends on the session time zone.
         .config("spark.sql.session.timeZone", "America/New_York")
