@@ -356,3 +356,37 @@ def product_co_review_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     from reviewlens.operators import graph
 
     return graph.product_co_review_pairs(load_reviews(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- models
+
+
+def score_from_text_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    from reviewlens.models import text
+
+    return text.score_from_text(load_reviews(spark, tables_dir), model_path)
+
+
+def review_polarity_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    from reviewlens.models import text
+
+    return text.review_polarity(load_reviews(spark, tables_dir), model_path)
+
+
+def helpfulness_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    from reviewlens.models import text
+
+    return text.helpfulness_model(load_reviews(spark, tables_dir), model_path)
+
+
+def review_topic_clusters(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Per topic: reviews assigned to it, their mean score and the topic's top terms."""
+    from reviewlens.models import text
+
+    return text.review_topics(load_reviews(spark, tables_dir), model_path=model_path)[1]
+
+
+def rating_matrix_factorization(spark: SparkSession, tables_dir: str, factors_path: str | None = None) -> DataFrame:
+    from reviewlens.models import ratings
+
+    return ratings.factorize_ratings(load_reviews(spark, tables_dir), factors_path)
