@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.operators.sizing import require_small, sized_join
+from reviewlens.operators.sizing import require_small
 
 ALL_TAG = "ALL"
 MUSIC_TAG = "MUSI"
@@ -20,6 +20,9 @@ MUSIC_AND_ALL = (MUSIC_TAG, ALL_TAG)
 
 # A catalog larger than this is not a catalog; refuse to broadcast it.
 CATALOG_ROW_LIMIT = 10_000
+# Distinct shard files up to which the file-to-category lookup is held as a
+# small local table and broadcast; beyond it the lookup is a shuffle join.
+FILE_LOOKUP_LIMIT = 100_000
 
 
 def glob_regex(glob: Column) -> Column:
@@ -32,11 +35,14 @@ def glob_regex(glob: Column) -> Column:
 
 
 def category_patterns(catalog: DataFrame) -> DataFrame:
-    """(category, pattern) for every real category, checked to be small."""
+    """(category, pattern) for every real category, read once and checked to be small."""
     patterns = catalog.where(F.col("tag") != ALL_TAG).select(
         F.col("tag").alias("category"), glob_regex(F.col("file_glob")).alias("pattern")
     )
-    return require_small(patterns, CATALOG_ROW_LIMIT, "category_catalog")
+    rows = patterns.limit(CATALOG_ROW_LIMIT + 1).collect()
+    if len(rows) > CATALOG_ROW_LIMIT:
+        raise ValueError(f"category_catalog has more than {CATALOG_ROW_LIMIT} rows")
+    return catalog.sparkSession.createDataFrame(rows, "category string, pattern string")
 
 
 def file_categories(files: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -55,11 +61,17 @@ def with_file_category(rows: DataFrame, catalog: DataFrame, files: DataFrame | N
 
     ``files`` is where the distinct file names come from (defaults to ``rows``);
     passing the raw scan lets the file list be read from one column before any
-    shuffle. The per-file mapping is broadcast only when it is proven small.
+    shuffle. The per-file mapping is computed once while its size is checked;
+    up to FILE_LOOKUP_LIMIT files it is kept as a small table and broadcast,
+    so the main plan carries only a hash lookup.
     """
     source = files if files is not None else rows
     mapping = file_categories(source.select("source_file").distinct(), catalog)
-    return sized_join(rows, mapping, "source_file", "left")
+    found = mapping.limit(FILE_LOOKUP_LIMIT + 1).collect()
+    if len(found) > FILE_LOOKUP_LIMIT:
+        return rows.join(mapping, "source_file", "left")
+    lookup = rows.sparkSession.createDataFrame(found, "source_file string, category string")
+    return rows.join(F.broadcast(lookup), "source_file", "left")
 
 
 def category_column(catalog: DataFrame, source_file: Column | None = None) -> Column:
@@ -70,7 +82,7 @@ def category_column(catalog: DataFrame, source_file: Column | None = None) -> Co
     literals, so each regex is compiled once per task.
     """
     source_file = source_file if source_file is not None else F.col("source_file")
-    rows = category_patterns(catalog).orderBy("category").collect()
+    rows = sorted(category_patterns(catalog).collect(), key=lambda r: r["category"])
     result = F.lit(None).cast("string")
     for row in reversed(rows):
         result = F.when(source_file.rlike(row["pattern"]), F.lit(row["category"])).otherwise(result)
