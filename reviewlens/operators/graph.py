@@ -166,9 +166,11 @@ def product_co_review_pairs(
     above the limit ("heavy") are few; each product carries its set of heavy
     users, and a pair's heavy count is the size of the intersection of the two
     sets. Pairs that no light user links but two heavy users share come from
-    joining heavy users pairwise on common products. Counts are exact.
+    joining heavy users pairwise on common products. Counts are exact. The
+    edge list feeds several branches, so it is checkpointed once.
     """
-    edges = review_edges(reviews)
+    _require_checkpoint_dir(reviews.sparkSession)
+    edges = review_edges(reviews).checkpoint()
     degree = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg"))
     tagged = edges.join(degree, "user_id")
     light = tagged.where(F.col("deg") <= degree_limit).select("user_id", "product_id")

@@ -129,3 +129,58 @@ def write_typed_reviews(
         .partitionBy("category")
         .parquet(path)
     )
+
+
+def read_review_shards(spark, path: str) -> DataFrame:
+    """Read raw shard files (``<stem>.tsv-<n>.gz`` text, any glob) as review lines.
+
+    Returns the columns of the review line table: file name, modification
+    time, 1-based line number and the line. Lines split on LF only, so a
+    stray CR stays inside its line. Gzip files are read whole by one task;
+    splittable plain text is numbered by counting the lines of every earlier
+    split of the same file (one small row per split), so no file is ordered
+    in a single task. When the files sit in ``source_file=<name>`` folders
+    (as ``write_review_shards`` leaves them), the folder names the shard.
+    """
+    from pyspark.sql import Window
+
+    from reviewlens.operators.sizing import sized_join
+
+    text = spark.read.option("lineSep", "\n").text(path)
+    name = F.col("source_file") if "source_file" in text.columns else F.col("_metadata.file_name")
+    raw = text.select(
+        name.alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("file_modified"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_order"),
+        F.col("value").alias("line"),
+    )
+    splits = raw.groupBy("source_file", "_split").agg(F.count(F.lit(1)).alias("_lines"))
+    before = Window.partitionBy("source_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "source_file", "_split", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_offset")
+    )
+    within = F.row_number().over(Window.partitionBy("source_file", "_split").orderBy("_order"))
+    numbered = sized_join(raw.withColumn("_within", within), offsets, ["source_file", "_split"])
+    return numbered.select(
+        "source_file",
+        "file_modified",
+        (F.col("_offset") + F.col("_within")).cast("bigint").alias("line_no"),
+        "line",
+    )
+
+
+def write_review_shards(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write review lines as gzipped text in ``source_file=<name>`` folders, in line order.
+
+    Each shard is written by one task, as a shard is one gzip stream.
+    """
+    (
+        lines.select("source_file", "line_no", "line")
+        .repartition("source_file")
+        .sortWithinPartitions("source_file", "line_no")
+        .select("source_file", "line")
+        .write.mode(mode)
+        .partitionBy("source_file")
+        .text(path, compression="gzip")
+    )

@@ -134,3 +134,36 @@ def test_product_table_upsert_is_idempotent_and_order_free(spark, data_root, scr
     upsert_product_table(spark, second, split)
     upsert_product_table(spark, first, split)
     assert snapshot(split) == expected
+
+
+def test_raw_shard_files_read_back_with_line_numbers(spark, data_root, scratch_dir):
+    from reviewlens.sources import tables
+    from reviewlens.sources.reviews import LINE_KEY, read_review_shards, write_review_shards
+
+    lines = tables.read_table(spark, f"{data_root}/odd", tables.REVIEW_LINES).dropDuplicates(LINE_KEY)
+    path = os.path.join(scratch_dir, "shards")
+    write_review_shards(lines, path)
+    back = read_review_shards(spark, path)
+    written = {}
+    for r in sorted(lines.collect(), key=lambda r: (r.source_file, r.line_no)):
+        written.setdefault(r.source_file, []).append(r.line)
+    expected = {(f, i + 1, text) for f, texts in written.items() for i, text in enumerate(texts)}
+    assert {(r.source_file, r.line_no, r.line) for r in back.collect()} == expected
+
+
+def test_plain_text_split_into_many_splits_keeps_line_numbers(spark, scratch_dir):
+    from reviewlens.sources.reviews import read_review_shards
+
+    path = os.path.join(scratch_dir, "plain")
+    os.makedirs(path)
+    lines = [f"B{i:09d}\tline {i}" for i in range(1, 3001)]
+    with open(os.path.join(path, "Music.tsv-00001"), "w") as handle:
+        handle.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 5
+        back = read_review_shards(spark, path)
+        got = {r.line_no: r.line for r in back.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {i: text for i, text in enumerate(lines, start=1)}
