@@ -59,7 +59,7 @@ def rating_pairs(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _biases(train: DataFrame, key: str, mean: float, residual: str) -> DataFrame:
+def _biases(train: DataFrame, key: str, residual: str) -> DataFrame:
     return train.groupBy(key).agg(
         (F.sum(F.col(residual)) / (F.count(F.lit(1)) + F.lit(BIAS_DAMPING))).alias(f"{key}_bias")
     )
@@ -78,11 +78,10 @@ def factorize_ratings(
         return pairs.where(F.col("held_out")).select("user_id", "product_id", F.lit(3.0).alias("predicted"))
 
     centred = train.withColumn("_r", F.col("rating") - F.lit(mean))
-    user_bias = _biases(centred, "user_id", mean, "_r")
+    user_bias = _biases(centred, "user_id", "_r")
     product_bias = _biases(
         centred.join(user_bias, "user_id").withColumn("_r2", F.col("_r") - F.col("user_id_bias")),
         "product_id",
-        mean,
         "_r2",
     )
 

@@ -58,3 +58,26 @@ def unreviewed_listed_products(reviews: DataFrame, product_table: DataFrame) ->
     return product_table.join(reviewed, "product_id", "left_anti").select(
         "product_id", F.size("categories").cast("bigint").alias("n_paths")
     )
+
+
+def category_path_trend_by_first_score(
+    reviews: DataFrame, product_table: DataFrame, min_reviews: int = 10
+) -> DataFrame:
+    """The first-score trend report per category path: do early reviews sway later ones there?
+
+    Each product's trend (first score, OLS slope of score on time over its
+    timed reviews, at least ``min_reviews`` of them and two distinct times) is
+    computed once over the whole corpus and then joined to the product's
+    distinct paths, so the join is per product, not per review. One row per
+    path and first score: products and their unweighted mean slope.
+    """
+    from reviewlens.plans.reports import product_trends
+    from reviewlens.sources.catalog import ALL_TAG
+
+    trends = product_trends(reviews, [ALL_TAG]).where(
+        (F.col("n_reviews") >= min_reviews) & (F.col("first_time") < F.col("last_time"))
+    ).select("product_id", "first_score", "slope")
+    joined = sized_join(trends, product_paths(product_table), "product_id")
+    return joined.groupBy("category_path", "first_score").agg(
+        _count().alias("products"), F.avg("slope").alias("avg_slope")
+    )

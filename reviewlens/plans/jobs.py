@@ -390,3 +390,10 @@ def rating_matrix_factorization(spark: SparkSession, tables_dir: str, factors_pa
     from reviewlens.models import ratings
 
     return ratings.factorize_ratings(load_reviews(spark, tables_dir), factors_path)
+
+
+def category_path_trend_by_first_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean score trend after the first review, per category path and first score."""
+    return listings.category_path_trend_by_first_score(
+        load_reviews(spark, tables_dir), product_category_table(spark, tables_dir)
+    )
