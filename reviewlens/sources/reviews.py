@@ -184,3 +184,8 @@ def write_review_shards(lines: DataFrame, path: str, mode: str = "overwrite") ->
         .partitionBy("source_file")
         .text(path, compression="gzip")
     )
+
+
+def read_typed_reviews(spark, path: str) -> DataFrame:
+    """Read a typed review table written partitioned by category, in the typed column order."""
+    return spark.read.parquet(path).select(*TYPED_COLUMNS)
