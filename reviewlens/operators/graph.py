@@ -13,6 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.operators.sizing import BROADCAST_ROW_LIMIT
+
 # Users with more distinct products than this are "heavy" in the pair job:
 # their product pairs are never enumerated; an exact side path counts them.
 PAIR_DEGREE_LIMIT = 1000
@@ -38,6 +40,12 @@ def _require_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(configured)
 
 
+def _lookup_join(edges: DataFrame, values: DataFrame, key: str, small: bool) -> DataFrame:
+    """Join per-node values to the edge list: broadcast when the node table is proven small,
+    otherwise a shuffle join, which adaptive execution splits where one node holds many edges."""
+    return edges.join(F.broadcast(values) if small else values, key)
+
+
 def co_review_components(reviews: DataFrame) -> DataFrame:
     """(node_type, node_id, component): component = smallest product_id in the connected group.
 
@@ -51,9 +59,19 @@ def co_review_components(reviews: DataFrame) -> DataFrame:
     edges = review_edges(reviews).checkpoint()
     products = reviews.select("product_id").distinct()
     labels = products.select("product_id", F.col("product_id").alias("label")).checkpoint()
+    few_products = labels.count() <= BROADCAST_ROW_LIMIT
+    few_users = edges.select("user_id").distinct().count() <= BROADCAST_ROW_LIMIT
     for _ in range(MAX_ROUNDS):
-        user_labels = edges.join(labels, "product_id").groupBy("user_id").agg(F.min("label").alias("ulabel"))
-        offered = edges.join(user_labels, "user_id").groupBy("product_id").agg(F.min("ulabel").alias("offer"))
+        user_labels = (
+            _lookup_join(edges, labels, "product_id", few_products)
+            .groupBy("user_id")
+            .agg(F.min("label").alias("ulabel"))
+        )
+        offered = (
+            _lookup_join(edges, user_labels, "user_id", few_users)
+            .groupBy("product_id")
+            .agg(F.min("ulabel").alias("offer"))
+        )
         stepped = labels.join(offered, "product_id", "left").select(
             "product_id", F.least("label", F.coalesce("offer", "label")).alias("label")
         )
@@ -95,28 +113,27 @@ def product_rank(
     pairs. W(q) = sum over q's users of (their product count - 1). Products
     with W = 0 spread their rank evenly, so ranks stay positive and sum to 1.
 
-    The edge list is stored twice, hash-partitioned by product and by user,
-    and the ranks by product, so a round shuffles only the two per-user and
-    per-product sums. Ranks are persisted each round and the lineage is cut
+    Node counts are taken once: per-product shares and per-user sums are
+    broadcast to the edges when their tables are proven small, else joined by
+    shuffle so that adaptive execution can split a product holding a large
+    share of all edges. Ranks are persisted each round and the lineage is cut
     with a checkpoint every ``checkpoint_every`` rounds.
     """
     spark = reviews.sparkSession
     _require_checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = review_edges(reviews)
-    degree = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg"))
+    edges = review_edges(reviews).checkpoint()
+    degree = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg")).checkpoint()
     out_weight = edges.join(degree, "user_id").groupBy("product_id").agg(
         F.sum(F.col("deg") - 1).alias("W"), F.count(F.lit(1)).alias("k")
     )
-    by_product = edges.repartition(parts, "product_id").checkpoint()
-    by_user = edges.repartition(parts, "user_id").checkpoint()
     ranks = (
         reviews.select("product_id").distinct().join(out_weight, "product_id", "left")
         .select("product_id", F.coalesce("W", F.lit(0)).alias("W"), F.coalesce("k", F.lit(0)).alias("k"))
-        .repartition(parts, "product_id")
         .checkpoint()
     )
     n = ranks.count()
+    few_products = n <= BROADCAST_ROW_LIMIT
+    few_users = degree.count() <= BROADCAST_ROW_LIMIT
     if n == 0:
         return spark.createDataFrame([], "product_id string, page_rank double")
     ranks = ranks.withColumn("rank", F.lit(1.0 / n))
@@ -125,8 +142,14 @@ def product_rank(
     for round_no in range(1, MAX_ROUNDS + 1):
         share = F.when(F.col("W") > 0, F.col("rank") / F.col("W")).otherwise(0.0)
         x = ranks.select("product_id", share.alias("x"))
-        user_sums = by_product.join(x, "product_id").groupBy("user_id").agg(F.sum("x").alias("s"))
-        incoming = by_user.join(user_sums, "user_id").groupBy("product_id").agg(F.sum("s").alias("s_in"))
+        user_sums = (
+            _lookup_join(edges, x, "product_id", few_products).groupBy("user_id").agg(F.sum("x").alias("s"))
+        )
+        incoming = (
+            _lookup_join(edges, user_sums, "user_id", few_users)
+            .groupBy("product_id")
+            .agg(F.sum("s").alias("s_in"))
+        )
         base = (1.0 - damping) / n + damping * dangling / n
         updated = ranks.join(incoming, "product_id", "left").select(
             "product_id",
