@@ -108,10 +108,10 @@ def factorize_ratings(
     model = als.fit(residuals)
     if factors_path:
         root = factors_path.rstrip("/")
-        model.userFactors.join(users.withColumnRenamed("user", "id"), "id").write.mode("overwrite").parquet(
+        model.userFactors.join(users.withColumnRenamed("user", "id"), "id").write.parquet(
             f"{root}/user_factors"
         )
-        model.itemFactors.join(products.withColumnRenamed("item", "id"), "id").write.mode("overwrite").parquet(
+        model.itemFactors.join(products.withColumnRenamed("item", "id"), "id").write.parquet(
             f"{root}/product_factors"
         )
     test = baseline(pairs.where(F.col("held_out"))).join(users, "user_id").join(products, "product_id")

@@ -82,7 +82,7 @@ def category_path_rollup(product_table: DataFrame) -> DataFrame:
     )
 
 
-def write_category_tsv(blocks: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_category_tsv(blocks: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one line per block: product ID then its paths, tab-separated (empty ID when NULL)."""
     line = F.concat_ws("\t", F.coalesce(F.col("product_id"), F.lit("")), F.col("categories"))
     blocks.select(line.alias("value")).write.mode(mode).text(path)

@@ -77,6 +77,6 @@ def upsert_product_table(spark: SparkSession, blocks: DataFrame, table_dir: str)
         all_blocks = blocks.dropDuplicates(LINE_KEY)
         products = product_categories(all_blocks)
     target = f"{root}/v={(versions[-1] + 1) if versions else 1}"
-    all_blocks.write.mode("overwrite").parquet(f"{target}/blocks")
-    products.write.mode("overwrite").parquet(f"{target}/products")
+    all_blocks.write.parquet(f"{target}/blocks")
+    products.write.parquet(f"{target}/products")
     return spark.read.parquet(f"{target}/products")

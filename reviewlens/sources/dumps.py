@@ -50,7 +50,7 @@ def review_records(dump_lines: DataFrame, catalog: DataFrame, bucket_lines: int
     return dump_file_category(catalog, shaped).select("source_file", "line_no", "category", "fields")
 
 
-def write_review_tsv(records: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_review_tsv(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write records as gzipped tab-separated text, one dataset per category.
 
     Tabs inside values become spaces so that every value stays one field.

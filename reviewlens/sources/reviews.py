@@ -113,7 +113,7 @@ def select_fields(lines: DataFrame, positions: Sequence[int] = (0, 7, 6)) -> Dat
 
 
 def write_typed_reviews(
-    reviews: DataFrame, path: str, mode: str = "overwrite", files_per_category: int = 8
+    reviews: DataFrame, path: str, mode: str = "errorifexists", files_per_category: int = 8
 ) -> None:
     """Write the typed reviews as Parquet partitioned by ``category``.
 
@@ -170,7 +170,7 @@ def read_review_shards(spark, path: str) -> DataFrame:
     )
 
 
-def write_review_shards(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_review_shards(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write review lines as gzipped text in ``source_file=<name>`` folders, in line order.
 
     Each shard is written by one task, as a shard is one gzip stream.

@@ -14,6 +14,7 @@ def write_report_csv(
     labels: Sequence[str],
     order_by: Sequence[tuple[int, bool]] = (),
     single_file: bool = True,
+    mode: str = "errorifexists",
 ) -> None:
     """Write ``report`` as CSV under ``path`` with ``labels`` as the header.
 
@@ -22,7 +23,8 @@ def write_report_csv(
     bounded size (one row per score, count or helpfulness value) is written as
     one file, so its header appears once and its rows keep ``order_by``; an
     unbounded one (one row per product or user) is written in parallel, each
-    part with its own header and sorted within the global order.
+    part with its own header and sorted within the global order. An existing
+    ``path`` is an error unless ``mode`` says otherwise.
     """
     if len(labels) != len(report.columns):
         raise ValueError(f"{len(labels)} labels for {len(report.columns)} columns")
@@ -32,4 +34,4 @@ def write_report_csv(
         out = out.orderBy(*[k.asc_nulls_first() if asc else k.desc_nulls_last() for k, (_, asc) in zip(keys, order_by)])
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").csv(path, header=True)
+    out.write.mode(mode).csv(path, header=True)

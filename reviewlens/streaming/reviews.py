@@ -9,8 +9,9 @@ dropped by streaming de-duplication, whose state lives in the checkpoint.
 For very large key sets, run the session with the RocksDB state store
 provider so that state spills to local disk instead of executor memory.
 
-Result tables written from ``foreachBatch`` are written per batch id with
-overwrite, so a batch replayed after a failure rewrites the same files.
+Results written from ``foreachBatch`` go to one folder per batch id under the
+result folder; a batch replayed after a failure rewrites only its own folder,
+and readers take the newest batch (or the newest row per key).
 """
 
 from __future__ import annotations
@@ -75,10 +76,11 @@ def start_score_frequency(
     checkpoint_dir: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep (category, score, frequency) over distinct lines; the result is rewritten each batch.
+    """Keep (category, score, frequency) over distinct lines, published after every batch.
 
-    The running counts live in the aggregation state; the result has one row
-    per category and score, so rewriting it whole after a batch is cheap.
+    The running counts live in the aggregation state; after each batch the
+    whole distribution (one row per category and score, so small) is written
+    as ``result_dir/batch_id=<n>``; ``latest_score_frequency`` reads the newest.
     """
     counts = (
         distinct_typed_stream(lines, catalog)
@@ -87,7 +89,7 @@ def start_score_frequency(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_dir)
+        batch.write.mode("overwrite").parquet(f"{result_dir.rstrip('/')}/batch_id={batch_id}")
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -97,6 +99,13 @@ def start_score_frequency(
     return _trigger(writer, available_now).start()
 
 
+def latest_score_frequency(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The newest published (category, score, frequency) distribution."""
+    published = spark.read.parquet(result_dir)
+    newest = published.agg(F.max("batch_id").alias("batch_id"))
+    return published.join(newest, "batch_id").select("category", "score", "frequency")
+
+
 def start_product_review_counts(
     lines: DataFrame,
     changes_dir: str,
