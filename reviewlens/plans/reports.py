@@ -118,15 +118,25 @@ def trend_by_first_score(
     tags: Sequence[str] = MUSIC_AND_ALL,
     time_order: str = "numeric",
     min_reviews: int = MIN_TREND_REVIEWS,
+    degenerate: str = "exclude",
 ) -> DataFrame:
     """Mean least-squares slope (score points per second) per tag and first score.
 
-    Products need ``min_reviews`` timed, scored reviews; products whose reviews
-    all share one time have no slope and are left out. Each product weighs the same.
+    Products need ``min_reviews`` timed, scored reviews. Products whose reviews
+    all share one time have no least-squares slope: by default they are left
+    out; ``degenerate="min_norm"`` gives them the minimum-norm fit on
+    unit-scaled columns instead, mean(score) / (2 * time), which is what a
+    polynomial fit library returns there. Each product weighs the same.
     """
-    products = product_trends(reviews, tags, time_order).where(
-        (F.col("n_reviews") >= min_reviews) & (F.col("first_time") < F.col("last_time"))
-    )
+    if degenerate not in ("exclude", "min_norm"):
+        raise ValueError("degenerate must be 'exclude' or 'min_norm'")
+    products = product_trends(reviews, tags, time_order).where(F.col("n_reviews") >= min_reviews)
+    spread = F.col("first_time") < F.col("last_time")
+    if degenerate == "exclude":
+        products = products.where(spread)
+    else:
+        flat = (F.col("score_sum") / F.col("n_reviews")) / (F.lit(2.0) * F.col("first_time"))
+        products = products.withColumn("slope", F.when(spread, F.col("slope")).otherwise(flat))
     return products.groupBy("tag", "first_score").agg(F.avg("slope").alias("avg_slope"))
 
 

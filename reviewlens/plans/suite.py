@@ -140,12 +140,18 @@ def run_report_suite(
     output_dir: str,
     tags: Sequence[str] = MUSIC_AND_ALL,
     specs: Sequence[ReportSpec] = STANDARD_REPORTS,
+    price_order: str = "numeric",
 ) -> DataFrame:
     """Compute and write every report for every tag; return (report, tag, path, rows).
 
+    ``price_order="text"`` writes the two price reports in text order of the
+    price, as the original report run did; numeric order is the default.
+
     The narrow frame is persisted (memory, spilling to disk); a lost
     executor's blocks are recomputed from the scan, so the run survives it.
     """
+    if price_order not in ("numeric", "text"):
+        raise ValueError("price_order must be 'numeric' or 'text'")
     narrow = narrow_reviews(reviews).persist(StorageLevel.MEMORY_AND_DISK)
     written = []
     try:
@@ -155,7 +161,10 @@ def run_report_suite(
                 for tag in tags:
                     path = f"{output_dir.rstrip('/')}/{spec.prefix}{tag}"
                     rows = result.where(F.col("tag") == tag).drop("tag")
-                    write_report_csv(rows, path, spec.labels, spec.order_by, spec.single_file)
+                    by_text = price_order == "text" and spec.labels[0] == "Product Price"
+                    write_report_csv(
+                        rows, path, spec.labels, spec.order_by, spec.single_file, text_order=by_text
+                    )
                     written.append((spec.name, tag, path, rows.count()))
             finally:
                 result.unpersist()

@@ -21,14 +21,25 @@ from reviewlens.sources.reviews import TYPED_COLUMNS, type_fields
 LINE_KEY = ["source_file", "line_no"]
 
 
-def property_value(line: Column) -> Column:
-    """The value of a ``key: value`` line with every colon normalised to ': '."""
+def property_value(line: Column, normalize_colons: bool = True) -> Column:
+    """The value of a ``key: value`` line with every colon normalised to ': '.
+
+    With ``normalize_colons=False`` the value is the text after the first
+    colon, only stripped at its ends.
+    """
+    if not normalize_colons:
+        return fx.strip_blanks(F.regexp_replace(line, r"^[^:]*:", ""))
     pieces = F.split(line, ":", -1)
     values = F.slice(pieces, 2, F.size(pieces) - 1)
     return F.array_join(F.transform(values, fx.strip_blanks), ": ")
 
 
-def review_records(dump_lines: DataFrame, catalog: DataFrame, bucket_lines: int = BUCKET_LINES) -> DataFrame:
+def review_records(
+    dump_lines: DataFrame,
+    catalog: DataFrame,
+    bucket_lines: int = BUCKET_LINES,
+    normalize_colons: bool = True,
+) -> DataFrame:
     """(source_file, line_no, category, fields): one row per record, ``line_no`` of its first property.
 
     Exact repeated lines count once. ``category`` is the catalog tag whose
@@ -38,7 +49,7 @@ def review_records(dump_lines: DataFrame, catalog: DataFrame, bucket_lines: int
     is_property = F.col("line").contains(":")
     marked = last_marker(lines, ~is_property, "_separator", bucket_lines=bucket_lines)
     props = marked.where(is_property).select(
-        "source_file", "_separator", "line_no", property_value(F.col("line")).alias("_value")
+        "source_file", "_separator", "line_no", property_value(F.col("line"), normalize_colons).alias("_value")
     )
     records = props.groupBy("source_file", "_separator").agg(
         F.min("line_no").alias("line_no"),

@@ -15,6 +15,7 @@ def write_report_csv(
     order_by: Sequence[tuple[int, bool]] = (),
     single_file: bool = True,
     mode: str = "errorifexists",
+    text_order: bool = False,
 ) -> None:
     """Write ``report`` as CSV under ``path`` with ``labels`` as the header.
 
@@ -24,13 +25,16 @@ def write_report_csv(
     one file, so its header appears once and its rows keep ``order_by``; an
     unbounded one (one row per product or user) is written in parallel, each
     part with its own header and sorted within the global order. An existing
-    ``path`` is an error unless ``mode`` says otherwise.
+    ``path`` is an error unless ``mode`` says otherwise. ``text_order`` sorts
+    the keys as text (``100.00`` before ``9.99``), the original tool's order.
     """
     if len(labels) != len(report.columns):
         raise ValueError(f"{len(labels)} labels for {len(report.columns)} columns")
     out = report.toDF(*labels)
     if order_by:
         keys = [F.col(f"`{labels[i]}`") for i, _ in order_by]
+        if text_order:
+            keys = [k.cast("string") for k in keys]
         out = out.orderBy(*[k.asc_nulls_first() if asc else k.desc_nulls_last() for k, (_, asc) in zip(keys, order_by)])
     if single_file:
         out = out.coalesce(1)

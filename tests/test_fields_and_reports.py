@@ -123,3 +123,12 @@ def test_repeated_shard_lines_count_once(spark):
     df = spark.createDataFrame(raw, "source_file string, file_modified timestamp, line_no bigint, line string")
     catalog = spark.createDataFrame(CATALOG, "category_id bigint, tag string, stem string, file_glob string")
     assert typed_reviews(df, catalog).count() == 1
+
+
+def test_constant_time_products_can_use_the_min_norm_fit(spark):
+    # Made-up product: ten reviews at one time with mean score 4.5.
+    lines = [line(time="1233360000", score="5.0" if i % 2 else "4.0") for i in range(10)]
+    reviews = _reviews(spark, lines)
+    assert reports.trend_by_first_score(reviews, ["MUSI"]).count() == 0
+    row = reports.trend_by_first_score(reviews, ["MUSI"], degenerate="min_norm").first()
+    assert row.avg_slope == pytest.approx(4.5 / (2 * 1233360000))

@@ -167,3 +167,34 @@ def test_plain_text_split_into_many_splits_keeps_line_numbers(spark, scratch_dir
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == {i: text for i, text in enumerate(lines, start=1)}
+
+
+def test_colon_normalisation_can_be_turned_off(spark):
+    # Made-up dump line with colons inside its value.
+    rows = [("Music-0001.txt", 1, "review/summary:  Update: 10:30 \r")]
+    on = dumps.review_records(_lines(spark, rows), _catalog(spark)).first()
+    off = dumps.review_records(_lines(spark, rows), _catalog(spark), normalize_colons=False).first()
+    assert list(on.fields) == ["Update: 10: 30"]
+    assert list(off.fields) == ["Update: 10:30"]
+
+
+def test_report_csv_price_order(spark, scratch_dir):
+    from reviewlens.sources.sinks import write_report_csv
+
+    df = spark.createDataFrame([("9.99", 1), ("100.00", 2), ("15.00", 3)], "p string, n int").selectExpr(
+        "cast(p as decimal(12,2)) as p", "n"
+    )
+    numeric, text = os.path.join(scratch_dir, "numeric"), os.path.join(scratch_dir, "text")
+    write_report_csv(df, numeric, ["Product Price", "N"], ((0, True),))
+    write_report_csv(df, text, ["Product Price", "N"], ((0, True),), text_order=True)
+
+    def first_column(folder):
+        import glob
+
+        (part,) = glob.glob(f"{folder}/part-*.csv")
+        return [row.split(",")[0] for row in open(part).read().splitlines()[1:]]
+
+    assert first_column(numeric) == ["9.99", "15.00", "100.00"]
+    assert first_column(text) == ["100.00", "15.00", "9.99"]
+    with pytest.raises(Exception):
+        write_report_csv(df, numeric, ["Product Price", "N"])
