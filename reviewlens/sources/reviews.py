@@ -6,8 +6,12 @@ loaded twice counts once, while the same review filed in two category shards
 stays two rows (the whole-corpus reports count it twice, as the original
 reports did).
 
-Fields are typed before repeats are removed, so Catalyst can prune every
-field a query does not use before the de-duplication shuffle.
+Repeats come from shards loaded more than once, so only those shards need
+de-duplication: a key-only aggregate finds the shards with a repeated
+(source_file, line_no); rows of every other shard go straight on without a
+shuffle, and only the listed shards' rows pass through ``dropDuplicates``.
+Fields are typed before that, so Catalyst prunes every field a query does
+not use from the de-duplication shuffle too.
 """
 
 from __future__ import annotations
@@ -51,6 +55,10 @@ TYPED_COLUMNS = [
     "text",
 ]
 
+# Shards with repeated lines are listed by name up to this many; beyond it,
+# every line goes through the de-duplication shuffle.
+REPEATED_SHARD_LIST_LIMIT = 10_000
+
 # Raw facts kept next to the typed columns for quality and arrival-order jobs.
 RAW_COLUMNS = ["file_modified", "n_fields", "price_text", "score_text"]
 
@@ -86,14 +94,31 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
     return split.select("source_file", "file_modified", "line_no", *type_fields(F.col("_fields")))
 
 
+def repeated_shards(lines: DataFrame) -> DataFrame:
+    """Names of shards in which some line number occurs more than once (a key-only aggregate)."""
+    keys = lines.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("_copies"))
+    return keys.where(F.col("_copies") > 1).select("source_file").distinct()
+
+
+def distinct_lines(parsed: DataFrame, lines: DataFrame) -> DataFrame:
+    """``parsed`` with one row per (source_file, line_no), shuffling only shards with repeats."""
+    names = [r["source_file"] for r in repeated_shards(lines).limit(REPEATED_SHARD_LIST_LIMIT + 1).collect()]
+    if len(names) > REPEATED_SHARD_LIST_LIMIT:
+        return parsed.dropDuplicates(LINE_KEY)
+    if not names:
+        return parsed
+    repeated = F.coalesce(F.col("source_file").isin(names), F.lit(False))
+    return parsed.where(~repeated).unionByName(parsed.where(repeated).dropDuplicates(LINE_KEY))
+
+
 def typed_reviews(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """The typed reviews: typed fields, file category, one row per (source_file, line_no).
 
     Columns are ``TYPED_COLUMNS`` followed by ``RAW_COLUMNS``; unused ones are
     pruned by the optimizer.
     """
-    distinct_lines = parse_review_lines(lines).dropDuplicates(LINE_KEY)
-    tagged = with_file_category(distinct_lines, catalog, files=lines)
+    distinct = distinct_lines(parse_review_lines(lines), lines)
+    tagged = with_file_category(distinct, catalog, files=lines)
     return tagged.select(*TYPED_COLUMNS, *RAW_COLUMNS)
 
 
