@@ -8,8 +8,9 @@ reports did).
 
 Repeats come from shards loaded more than once, so only those shards need
 de-duplication: a key-only aggregate finds the shards with a repeated
-(source_file, line_no); rows of every other shard go straight on without a
-shuffle, and only the listed shards' rows pass through ``dropDuplicates``.
+(source_file, line_no) and, in the same small job, each shard's category;
+rows of every other shard go straight on without a shuffle, and only the
+repeated shards' rows pass through ``dropDuplicates``.
 Fields are typed before that, so Catalyst prunes every field a query does
 not use from the de-duplication shuffle too.
 """
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from reviewlens.functions import fields as fx
-from reviewlens.sources.catalog import with_file_category
+from reviewlens.sources.catalog import file_categories, with_file_category
 
 LINE_KEY = ["source_file", "line_no"]
 
@@ -55,9 +56,10 @@ TYPED_COLUMNS = [
     "text",
 ]
 
-# Shards with repeated lines are listed by name up to this many; beyond it,
-# every line goes through the de-duplication shuffle.
-REPEATED_SHARD_LIST_LIMIT = 10_000
+# Shard files listed by name (with category and repeat flag) up to this many;
+# beyond it, every line goes through the de-duplication shuffle and the
+# category is joined.
+SHARD_LIST_LIMIT = 100_000
 
 # Raw facts kept next to the typed columns for quality and arrival-order jobs.
 RAW_COLUMNS = ["file_modified", "n_fields", "price_text", "score_text"]
@@ -94,32 +96,48 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
     return split.select("source_file", "file_modified", "line_no", *type_fields(F.col("_fields")))
 
 
-def repeated_shards(lines: DataFrame) -> DataFrame:
-    """Names of shards in which some line number occurs more than once (a key-only aggregate)."""
-    keys = lines.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("_copies"))
-    return keys.where(F.col("_copies") > 1).select("source_file").distinct()
+def shard_facts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(source_file, category, repeated) per shard file, from a key-only aggregate.
+
+    ``repeated`` is true when some line number of the file occurs more than
+    once; ``category`` comes from the catalog globs, matched once per file.
+    """
+    keys = lines.groupBy(*LINE_KEY).agg((F.count(F.lit(1)) > 1).alias("_repeat"))
+    files = keys.groupBy("source_file").agg(F.max("_repeat").alias("repeated"))
+    return file_categories(files.select("source_file"), catalog).join(files, "source_file")
 
 
-def distinct_lines(parsed: DataFrame, lines: DataFrame) -> DataFrame:
-    """``parsed`` with one row per (source_file, line_no), shuffling only shards with repeats."""
-    names = [r["source_file"] for r in repeated_shards(lines).limit(REPEATED_SHARD_LIST_LIMIT + 1).collect()]
-    if len(names) > REPEATED_SHARD_LIST_LIMIT:
-        return parsed.dropDuplicates(LINE_KEY)
-    if not names:
-        return parsed
-    repeated = F.coalesce(F.col("source_file").isin(names), F.lit(False))
-    return parsed.where(~repeated).unionByName(parsed.where(repeated).dropDuplicates(LINE_KEY))
+def _in_files(names: list[str]) -> F.Column:
+    return F.coalesce(F.col("source_file").isin(names), F.lit(False)) if names else F.lit(False)
 
 
 def typed_reviews(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """The typed reviews: typed fields, file category, one row per (source_file, line_no).
 
+    One small job lists every shard file with its category and whether it
+    holds repeated lines. Up to SHARD_LIST_LIMIT files, the category becomes
+    a literal per-category file-set lookup and only the repeated shards' rows
+    are de-duplicated (the rest skip that shuffle). Beyond the limit, all rows
+    are de-duplicated and the category is a size-checked join.
+
     Columns are ``TYPED_COLUMNS`` followed by ``RAW_COLUMNS``; unused ones are
     pruned by the optimizer.
     """
-    distinct = distinct_lines(parse_review_lines(lines), lines)
-    tagged = with_file_category(distinct, catalog, files=lines)
-    return tagged.select(*TYPED_COLUMNS, *RAW_COLUMNS)
+    parsed = parse_review_lines(lines)
+    facts = shard_facts(lines, catalog).limit(SHARD_LIST_LIMIT + 1).collect()
+    if len(facts) > SHARD_LIST_LIMIT:
+        tagged = with_file_category(parsed.dropDuplicates(LINE_KEY), catalog, files=lines)
+        return tagged.select(*TYPED_COLUMNS, *RAW_COLUMNS)
+    by_category: dict[str, list[str]] = {}
+    for row in facts:
+        if row["category"] is not None:
+            by_category.setdefault(row["category"], []).append(row["source_file"])
+    category = F.lit(None).cast("string")
+    for tag in sorted(by_category, reverse=True):
+        category = F.when(_in_files(by_category[tag]), F.lit(tag)).otherwise(category)
+    repeated = _in_files([row["source_file"] for row in facts if row["repeated"]])
+    distinct = parsed.where(~repeated).unionByName(parsed.where(repeated).dropDuplicates(LINE_KEY))
+    return distinct.withColumn("category", category).select(*TYPED_COLUMNS, *RAW_COLUMNS)
 
 
 def select_fields(lines: DataFrame, positions: Sequence[int] = (0, 7, 6)) -> DataFrame:
