@@ -90,8 +90,8 @@ def product_trends(
     """Per tag and product: timed-review count, first score, OLS slope and later-review mean.
 
     The first review is the earliest, the lowest score winning ties; with
-    ``time_order="text"`` times compare as decimal text, as the original tool
-    sorted them. Everything is one aggregate: the first review is the minimum
+    ``time_order="text"`` times compare as decimal text, character by
+    character (``1000080000`` before ``999993600``). Everything is one aggregate: the first review is the minimum
     of a (time, score) struct, and the slope is ``regr_slope``.
     """
     if time_order not in ("numeric", "text"):

@@ -39,8 +39,8 @@ def _price_and(column: str) -> Callable[[DataFrame, Sequence[str]], DataFrame]:
     return lambda reviews, tags: compute(reviews, tags).select("tag", "price", column)
 
 
-# Result directory prefixes and CSV header labels of the standard reports,
-# as the original report run named them, in its run order.
+# Result directory prefixes and CSV header labels of the standard reports, in
+# run order; downstream readers find the results by these fixed names.
 STANDARD_REPORTS = (
     ReportSpec(
         "mean_score_by_price",
@@ -145,7 +145,7 @@ def run_report_suite(
     """Compute and write every report for every tag; return (report, tag, path, rows).
 
     ``price_order="text"`` writes the two price reports in text order of the
-    price, as the original report run did; numeric order is the default.
+    price (``100.00`` before ``9.99``); numeric order is the default.
 
     The narrow frame is persisted (memory, spilling to disk); a lost
     executor's blocks are recomputed from the scan, so the run survives it.

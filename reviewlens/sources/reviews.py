@@ -3,8 +3,7 @@
 A shard line is ten tab-separated fields with no header and no quoting. The
 typed table has one row per distinct (source_file, line_no): a shard that was
 loaded twice counts once, while the same review filed in two category shards
-stays two rows (the whole-corpus reports count it twice, as the original
-reports did).
+stays two rows (the whole-corpus reports count it twice).
 
 Repeats come from shards loaded more than once, so only those shards need
 de-duplication: a key-only aggregate finds the shards with a repeated

@@ -26,7 +26,7 @@ def write_report_csv(
     unbounded one (one row per product or user) is written in parallel, each
     part with its own header and sorted within the global order. An existing
     ``path`` is an error unless ``mode`` says otherwise. ``text_order`` sorts
-    the keys as text (``100.00`` before ``9.99``), the original tool's order.
+    the keys as text (``100.00`` before ``9.99``).
     """
     if len(labels) != len(report.columns):
         raise ValueError(f"{len(labels)} labels for {len(report.columns)} columns")
