@@ -63,3 +63,26 @@ def test_dense_ids_are_a_numbering(spark):
     ids = ratings.dense_ids(keys, "k", "id").collect()
     assert len(ids) == 37
     assert sorted(r.id for r in ids) == list(range(37))
+
+
+def test_helpfulness_model_covers_held_out_votes_and_beats_the_mean(spark, reviews):
+    voted = reviews.where(F.col("helpful_votes").isNotNull() & (F.col("total_votes") > 0))
+    share = F.least(F.col("helpful_votes") / F.col("total_votes"), F.lit(1.0)) * 100.0
+    train_mean = voted.where(~text.held_out()).agg(F.avg(share)).first()[0]
+    predicted = text.helpfulness_model(reviews)
+    assert predicted.count() == voted.where(text.held_out()).count()
+    assert predicted.where((F.col("predicted_helpfulness") < 0) | (F.col("predicted_helpfulness") > 100)).count() == 0
+    model_rmse, mean_rmse = predicted.agg(
+        F.sqrt(F.avg((F.col("predicted_helpfulness") - F.col("helpfulness")) ** 2)),
+        F.sqrt(F.avg((F.lit(train_mean) - F.col("helpfulness")) ** 2)),
+    ).first()
+    assert model_rmse < mean_rmse
+
+
+def test_topics_assign_every_review_with_text(spark, reviews):
+    assigned, summary = text.review_topics(reviews, topics=4)
+    with_text = reviews.where(F.col("text").isNotNull()).count()
+    assert assigned.count() == with_text
+    rows = summary.collect()
+    assert sum(r.reviews for r in rows) == with_text
+    assert all(0 <= r.topic < 4 and r.terms for r in rows)
