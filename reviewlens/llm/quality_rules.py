@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from functools import reduce
 from math import log2
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -118,20 +119,32 @@ def _thresholds(labelled: DataFrame, steps: int) -> dict[str, list[float]]:
     return {name: sorted({value for row in rows for value in row[name]}) for name in RATIOS}
 
 
-def _counts(rows: DataFrame, conditions: list[Rule]) -> dict[tuple[Rule, bool], tuple[int, int]]:
-    """(low-quality, other) rows that each rule covers, among growing rows and among those kept aside, in one pass."""
-    sums = [F.sum((covers(rule) & (F.col("low") == low)).cast("long")) for rule in conditions for low in (True, False)]
-    found = {row[0]: row[1:] for row in rows.groupBy("aside").agg(*sums).collect()}
-    nothing = (0,) * len(sums)
-    return {
-        (rule, aside): tuple(v or 0 for v in found.get(aside, nothing)[2 * i : 2 * i + 2])
-        for i, rule in enumerate(conditions)
-        for aside in (False, True)
-    }
+def _with_bins(rows: DataFrame, thresholds: dict[str, list[float]]) -> DataFrame:
+    """``rows`` with ``bins``: for each ratio, how many of its thresholds the row exceeds."""
 
+    def exceeded(ratio: Column, values: list[float]) -> Column:
+        return F.size(F.filter(F.array(*map(F.lit, values)), lambda threshold: ratio > threshold))
 
-def _precision(low: int, other: int) -> float:
-    return (low + 1) / (low + other + 2)
+    return rows.withColumn("bins", F.array(*[exceeded(F.expr(RATIOS[name]), values) for name, values in thresholds.items()]))
+
+
+def _condition_counts(rows: DataFrame, thresholds: dict[str, list[float]]) -> tuple[np.ndarray, dict[Condition, np.ndarray]]:
+    """Counts [aside or not, low or not] of all rows, and of those that each possible condition covers, in one pass."""
+    found = rows.select("aside", "low", F.posexplode("bins").alias("ratio", "bin")).groupBy("aside", "low", "ratio", "bin").count()
+    tables = [np.zeros((len(values) + 1, 2, 2), np.int64) for values in thresholds.values()]
+    for row in found.collect():  # one row for each bin, whatever the number of documents
+        tables[row["ratio"]][row["bin"], int(row["aside"]), int(row["low"])] = row["count"]
+    covered = {}
+    for (name, values), table in zip(thresholds.items(), tables, strict=True):
+        for place, value in enumerate(values):
+            covered[Condition(name, True, value)] = table[place + 1 :].sum(axis=0)
+            covered[Condition(name, False, value)] = table[: place + 1].sum(axis=0)
+    return tables[0].sum(axis=0), covered
+
+
+def _precision(counts: np.ndarray) -> float:
+    """Share of low-quality rows, drawn towards a half where there are few rows."""
+    return (counts[1] + 1) / (counts.sum() + 2)
 
 
 def learn_rules(
@@ -147,35 +160,32 @@ def learn_rules(
     Learning ends when no further rule reaches ``least_precision`` with ``least_rows`` low-quality
     documents, so without labels, or with labels of one kind, the list is empty.
     """
-    rows = staged(labelled.withColumn("aside", F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0), "labelled-counts")
-    if rows.select("low").distinct().count() < 2:
+    labelled = staged(labelled.withColumn("aside", F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0), "labelled-counts")
+    thresholds = _thresholds(labelled, steps)
+    if not any(thresholds.values()):
         return []
-    single = [
-        Condition(name, above, value)
-        for name, values in _thresholds(rows, steps).items()
-        for value in values
-        for above in (True, False)
-    ]
+    rows = staged(_with_bins(labelled, thresholds), "labelled-bins")
     rules: list[Rule] = []
-    for _ in range(max_rules):
-        left = rows.where(~F.coalesce(reduce(lambda a, b: a | b, map(covers, rules), F.lit(False)), F.lit(False)))
+    while len(rules) < max_rules:
+        left = reduce(lambda rest, rule: rest.where(~covers(rule)), rules, rows)
         rule: Rule = ()
-        low, other = _counts(left, [()])[(), False]
-        while len(rule) < max_conditions and other:
-            grown = _counts(left.where(covers(rule)), [(c,) for c in single])
-            gain = lambda c: grown[(c,), False][0] * (log2(_precision(*grown[(c,), False])) - log2(_precision(low, other)))
-            best = max(single, key=gain)
+        grown: list[tuple[Rule, np.ndarray]] = []
+        while len(rule) < max_conditions:
+            counts, covered = _condition_counts(left.where(covers(rule)), thresholds)
+            start = log2(_precision(counts[0]))
+            gain = lambda c: covered[c][0][1] * (log2(_precision(covered[c][0])) - start)
+            best = max(covered, key=gain)
             if gain(best) <= 0:
                 break
             rule = (*rule, best)
-            low, other = grown[(best,), False]
-        if not rule:
+            grown.append((rule, covered[best]))
+            if not covered[best][0][0]:
+                break
+        if not grown:
             break
-        shorter = [rule[:n] for n in range(1, len(rule) + 1)]
-        aside = _counts(left, shorter)
-        rule = max(shorter, key=lambda r: (_precision(*aside[r, True]), -len(r)))
-        low, other = (a + b for a, b in zip(aside[rule, False], aside[rule, True], strict=True))
-        if low < least_rows or _precision(low, other) < least_precision:
+        # Of the rule and its shorter forms, the one that does best on the rows kept aside stays.
+        rule, counts = max(grown, key=lambda found: (_precision(found[1][1]), -len(found[0])))
+        if counts[:, 1].sum() < least_rows or _precision(counts.sum(axis=0)) < least_precision:
             break
         rules.append(rule)
     return rules

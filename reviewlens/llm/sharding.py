@@ -3,13 +3,15 @@
 Documents are ordered by a hash of their text, so equal texts lie together. A
 sample of these keys, drawn in proportion to document sizes, gives the
 boundaries of many small ranges. Ranges that turn out overfull, as a text with
-very many copies makes them, are subdivided by document. The ranges are then
-dealt to the shards, the largest first, each to the shard that is least full.
+very many copies makes them, are subdivided by document into cells. The ranges
+are then dealt to the shards, the largest first, each to the shard that is least
+full; only a range that would fill half a shard is dealt cell by cell.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,14 +61,24 @@ def choose_borders(sample: np.ndarray, n_ranges: int) -> np.ndarray:
     return np.union1d(borders, heavy + 1)
 
 
-def deal(sizes: dict[int, int], n_shards: int) -> dict[int, int]:
-    """Shard of each cell: the largest cell first, always to the shard with the fewest bytes."""
+def deal(sizes: dict[int, int], ranges: dict[int, int], n_shards: int) -> dict[int, int]:
+    """Shard of each cell: the largest range first, always to the shard with the fewest bytes.
+
+    ``ranges`` names the range that a cell is a part of.
+    """
+    totals: dict[int, int] = defaultdict(int)
+    for cell, size in sizes.items():
+        totals[ranges[cell]] += size
+    half = sum(sizes.values()) / n_shards / 2
+    units: dict[tuple[int, int], list[int]] = defaultdict(list)
+    for cell in sorted(sizes):
+        units[ranges[cell], cell if totals[ranges[cell]] > half else -1].append(cell)
     fill = [(0, shard) for shard in range(n_shards)]
     placed = {}
-    for cell, size in sorted(sizes.items(), key=lambda item: (-item[1], item[0])):
+    for size, _, cells in sorted((-sum(map(sizes.__getitem__, cells)), unit, cells) for unit, cells in units.items()):
         total, shard = heapq.heappop(fill)
-        placed[cell] = shard
-        heapq.heappush(fill, (total + size, shard))
+        placed |= dict.fromkeys(cells, shard)
+        heapq.heappush(fill, (total - size, shard))
     return placed
 
 
@@ -74,7 +86,7 @@ def shard_documents(docs: DataFrame, n_shards: int = 24) -> DataFrame:
     """(doc_id, size, text_crc32, law, shard, slot, grown_shard) of every document.
 
     ``size`` is the text's UTF-8 length plus 8 (8 for a null text), and the shards have near equal sums
-    of it: the law is ``bytes``. Copies of a text share a shard unless they fill a good part of one.
+    of it: the law is ``bytes``. Copies of a text share a shard unless they would fill half of one.
     Slots number the rows of a shard without gaps from 0. A null text has the checksum of no bytes.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -104,7 +116,8 @@ def shard_documents(docs: DataFrame, n_shards: int = 24) -> DataFrame:
     placed = staged(rows.withColumn("cell", Ranges(borders, parts).cell(F.col("key"), F.col("within"))), "placed-documents")
 
     cells = placed.groupBy("cell").agg(F.sum("size"), F.count("*")).collect()  # one row for each range, not for each document
-    shards = deal({row[0]: row[1] for row in cells}, n_shards)
+    ranges = np.repeat(np.arange(len(parts)), parts)
+    shards = deal({row[0]: row[1] for row in cells}, {row[0]: int(ranges[row[0]]) for row in cells}, n_shards)
     filled, table = [0] * n_shards, []
     for cell, _, n_rows in sorted(cells):
         table.append((cell, shards[cell], filled[shards[cell]]))

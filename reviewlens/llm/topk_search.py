@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.staging import staged
 
-SHARD_ROWS = 4096
+# Every lane meets every block: lanes and blocks of equal size copy the fewest rows.
+SHARD_ROWS = 2048
 SHARDS_PER_LANE = 4
-BLOCK_QUERIES = 2048
+BLOCK_QUERIES = 8192
 LEAF_ROWS = 64
 NOTHING = np.iinfo(np.int64).min
 RESULT = "query_id long, vec_id long, score long"
@@ -143,13 +144,13 @@ def search_top(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     lanes = max(1, -(-count // (SHARD_ROWS * SHARDS_PER_LANE)))
     blocks = max(1, -(-queries // BLOCK_QUERIES))
     spread = lambda parts, salt: F.pmod(F.xxhash64("vec_id", "vector", F.lit(salt)), F.lit(parts))
-    every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
     shard = spread(lanes * SHARDS_PER_LANE, 0)
     stored = vectors.select(
-        "vec_id", "vector", shard.alias("shard"), F.pmod(shard, F.lit(lanes)).alias("lane"), every(blocks).cast("long").alias("block")
+        "vec_id", "vector", shard.alias("shard"), F.pmod(shard, F.lit(lanes)).alias("lane"), every(blocks).alias("block")
     )
     asked = vectors.where("asks").groupBy("vec_id").agg(F.min("vector").alias("vector")).select(
-        "vec_id", "vector", F.lit(-1).cast("long").alias("shard"), every(lanes).cast("long").alias("lane"), spread(blocks, 1).alias("block")
+        "vec_id", "vector", F.lit(-1).cast("long").alias("shard"), every(lanes).alias("lane"), spread(blocks, 1).alias("block")
     )
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
