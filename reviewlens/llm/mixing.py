@@ -4,8 +4,10 @@ A source's target over its size says how many copies of each document the mix
 takes: a whole number and a fraction. The fractions are rounded together. Two
 documents pass words between them at random, fairly and without changing their
 sum, until one is whole; the other goes on to meet the next. Groups of documents
-do this at the same time, what is left of each group meets in the next level of
-the tree, and so each source ends within one document of its target.
+do this at the same time, and what is left of each group meets in the next level
+of the tree, so that only one document of a source is rounded alone. The long
+documents come first: what rounding them adds or lacks, the others make up for,
+and so each source ends within one ordinary document of its target.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 # Documents that meet in one group of the tree, on average.
 GROUP = 256
+# Documents of more words than so many average ones of their source are rounded before the others.
+LONG = 4
 KEY = ("source", "doc_id", "size")
 
 
@@ -83,6 +87,20 @@ def _settle(items: Column, level: int) -> Column:
     return F.aggregate(F.slice(items, F.lit(2), F.size(items)), first, step)
 
 
+def _rounded(state: DataFrame, levels: int) -> DataFrame:
+    """``state`` with ``more``, 0 or 1, in place of its fractions. It has the facts of a source, ``group`` and ``open``."""
+    facts = [name for name in state.columns if name not in ("group", "open")]
+    decided = []
+    for level in range(levels):
+        met = state.groupBy(*facts, "group").agg(F.sort_array(F.collect_list("open")).alias("items"))
+        settled = staged(met.select(*facts, "group", _settle(F.col("items"), level).alias("state")), "mix-level")
+        decided.append(settled.select(*facts, F.explode("state.done").alias("one")))
+        state = settled.select(*facts, F.floor(F.col("group") / GROUP).alias("group"), F.col("state.open").alias("open"))
+    whole = reduce(DataFrame.union, decided).select(*facts, "one.doc_id", "one.size", "one.words", F.col("one.part").cast("int").alias("more"))
+    last = F.when(draw("open.doc_id", F.lit(-1)) < F.col("open.part"), 1).otherwise(0)
+    return whole.union(state.select(*facts, "open.doc_id", "open.size", "open.words", last.alias("more")))
+
+
 def plan_mix(items: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies: int = MOST_COPIES) -> DataFrame:
     """(source, doc_id, size, source_size, target, copies): copies of each document in the mix.
 
@@ -93,27 +111,29 @@ def plan_mix(items: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies:
     wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
     targets = targets.select(
         F.col("source").alias("of"), "source_size", "target", F.floor(wanted).alias("whole"), (wanted - F.floor(wanted)).alias("part"),
-        F.ceil(F.col("rows") / GROUP).alias("groups"),
+        F.ceil(F.col("rows") / GROUP).alias("groups"), (LONG * F.col("source_size") / F.col("rows")).alias("ordinary"),
     )
-    facts = ("source", "source_size", "target", "whole")
-    documents = staged(
-        items.groupBy(*KEY).agg(F.count("*").alias("repeats")).join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of"), "mix-documents"
-    )
-    fractional = (F.col("part") > 0) & (F.col("size") > 0)
-    by_chance = F.when(draw("doc_id", F.lit(-1)) < F.col("part"), 1).otherwise(0)
-    decided = [documents.where(~fractional).select(*facts, "doc_id", "size", by_chance.alias("more"))]
-    item = F.struct("doc_id", "size", (F.col("size") * F.col("repeats")).cast("double").alias("words"), "part")
-    state = documents.where(fractional).select(*facts, F.pmod(F.xxhash64("doc_id", "size"), "groups").alias("group"), item.alias("open"))
-    most_groups = targets.agg(F.max("groups")).first()[0] or 1
-    for level in range(1 + ceil(log(most_groups, GROUP) - 1e-9)):
-        met = state.groupBy(*facts, "group").agg(F.sort_array(F.collect_list("open")).alias("items"))
-        settled = staged(met.select(*facts, "group", _settle(F.col("items"), level).alias("state")), "mix-level")
-        done = settled.select(*facts, F.explode("state.done").alias("one"))
-        decided.append(done.select(*facts, "one.doc_id", "one.size", F.col("one.part").cast("int").alias("more")))
-        state = settled.select(*facts, F.floor(F.col("group") / GROUP).alias("group"), F.col("state.open").alias("open"))
-    last = state.select(*facts, "open.doc_id", "open.size", "open.part")
-    decided.append(last.select(*facts, "doc_id", "size", by_chance.alias("more")))
-    return reduce(DataFrame.union, decided).select(*KEY, "source_size", "target", (F.col("whole") + F.col("more")).alias("copies"))
+    documents = items.groupBy(*KEY).agg(F.count("*").alias("repeats")).join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    documents = staged(documents.withColumn("words", (F.col("size") * F.col("repeats")).cast("double")), "mix-documents")
+    facts = ("source", "source_size", "target", "whole", "part")
+    result = (*KEY, "source_size", "target", (F.col("whole") + F.col("more")).alias("copies"))
+    fractional = documents.where((F.col("part") > 0) & (F.col("size") > 0))
+    levels = 1 + ceil(log(targets.agg(F.max("groups")).first()[0] or 1, GROUP) - 1e-9)
+
+    def state(rows: DataFrame, part: Column) -> DataFrame:
+        item = F.struct("doc_id", "size", "words", part.alias("part"))
+        return rows.select(*facts, F.pmod(F.xxhash64("doc_id", "size"), "groups").alias("group"), item.alias("open"))
+
+    long = _rounded(state(fractional.where("words > ordinary"), F.col("part")), levels)
+    others = fractional.where("words <= ordinary")
+    # The words that the long documents of a source leave open, as a share of all words in the others.
+    missing = long.select("source", (F.col("words") * (F.col("part") - F.col("more"))).alias("missing"), F.lit(0.0).alias("room"))
+    shift = missing.union(others.select("source", F.lit(0.0), "words")).groupBy(F.col("source").alias("of"))
+    shift = staged(shift.agg((F.sum("missing") / F.greatest(F.sum("room"), F.lit(1.0))).alias("shift")), "mix-shift")
+    others = others.join(shift, F.col("source").eqNullSafe(F.col("of")))
+    short = _rounded(state(others, F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("part") + F.col("shift")))), levels)
+    fixed = documents.where((F.col("part") == 0) | (F.col("size") == 0)).withColumn("more", F.lit(0))
+    return reduce(DataFrame.union, [rows.select(*result) for rows in (long, short, fixed)])
 
 
 def sized(docs: DataFrame) -> DataFrame:

@@ -120,7 +120,7 @@ def fit_model(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
     """Train both dictionaries on labelled texts and calibrate the score on the same texts."""
     cut = [word_windows(text) for text in texts]
     dictionaries = train_dictionaries([words for words, _ in cut], toxic)
-    rows = np.array([summary(saved_bytes(windows, dictionaries)) for _, windows in cut]).reshape(len(cut), -1)
+    rows = np.array([summary(saved_bytes(windows, dictionaries)) for _, windows in cut]).reshape(len(cut), len(SAVINGS) + 3)
     return ToxicityModel(dictionaries, *calibrate(rows, toxic))
 
 
