@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -23,14 +24,14 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.staging import staged
 
-WINDOW_WORDS = 8
+WINDOW_WORDS = 3
 OPENING_BYTES = 6
-ORDINARY_BYTES = 2048
+ORDINARY_BYTES = 8192
 TOXIC_BYTES = 4096
 # Known bytes before each window: without them a short window would be stored as it is, whatever the dictionary.
 LEAD_BYTES = 32
 # Log-likelihood ratio from which a word beginning is taken as a mark of toxic text.
-LEAST_EVIDENCE = 30.0
+LEAST_EVIDENCE = 20.0
 SAVINGS = (2, 3, 4, 5, 6, 8)
 #: The score from which a document counts as toxic.
 TOXIC_SCORE = 0.7
@@ -99,9 +100,8 @@ def saved_bytes(windows: list[bytes], dictionaries: tuple[bytes, bytes]) -> np.n
 
 
 def summary(saved: np.ndarray) -> list[float]:
-    """What the score is made from: the mean saving, and how many windows save at least so much."""
-    size = max(len(saved), 1)
-    return [saved.sum() / size, *[(saved >= least).sum() / size**0.5 for least in SAVINGS], np.log1p(len(saved)), np.log1p((saved >= 4).sum())]
+    """What the score is made from: the share of windows that save at least so much, on a logarithmic scale, and their number."""
+    return [*[np.log(((saved >= least).sum() + 0.3) / (len(saved) + 30)) for least in SAVINGS], np.log1p(len(saved))]
 
 
 @dataclass(frozen=True)
@@ -116,11 +116,24 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(np.dot(self.weights, summary(saved)) + self.offset, -50, 50))))
 
 
+def first_copies(documents: list[list[bytes]]) -> np.ndarray:
+    """Which documents share less than half of their word pairs with earlier ones: copies prove nothing twice."""
+    seen: set[tuple[bytes, bytes]] = set()
+    new = []
+    for words in documents:
+        pairs = set(pairwise(words))
+        new.append(2 * len(pairs - seen) >= len(pairs))
+        seen |= pairs
+    return np.array(new, bool)
+
+
 def fit_model(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
-    """Train both dictionaries on labelled texts and calibrate the score on the same texts."""
+    """Train both dictionaries on labelled texts and calibrate the score on the same texts, each group of copies once."""
     cut = [word_windows(text) for text in texts]
+    new = first_copies([words for words, _ in cut])
+    cut, toxic = [found for found, first in zip(cut, new.tolist(), strict=True) if first], toxic[new]
     dictionaries = train_dictionaries([words for words, _ in cut], toxic)
-    rows = np.array([summary(saved_bytes(windows, dictionaries)) for _, windows in cut]).reshape(len(cut), len(SAVINGS) + 3)
+    rows = np.array([summary(saved_bytes(windows, dictionaries)) for _, windows in cut]).reshape(len(cut), len(SAVINGS) + 1)
     return ToxicityModel(dictionaries, *calibrate(rows, toxic))
 
 
