@@ -14,7 +14,8 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
+from itertools import compress
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -37,10 +38,12 @@ SAVINGS = (2, 3, 4, 5, 6, 8)
 TOXIC_SCORE = 0.7
 
 
-def word_windows(text: str | None) -> tuple[list[bytes], list[bytes]]:
-    """The lower-cased words of a whole text, and its windows of ``WINDOW_WORDS`` words."""
-    words = (text or "").lower().encode().split()
-    return words, [b" " + b" ".join(words[i : i + WINDOW_WORDS]) for i in range(0, len(words), WINDOW_WORDS)]
+def words_of(text: str | None) -> list[bytes]:
+    return (text or "").lower().encode().split()
+
+
+def windows_of(words: list[bytes]) -> list[bytes]:
+    return [b" " + b" ".join(words[i : i + WINDOW_WORDS]) for i in range(0, len(words), WINDOW_WORDS)]
 
 
 def evidence(toxic: np.ndarray, ordinary: np.ndarray, n_toxic: int, n_ordinary: int) -> np.ndarray:
@@ -112,28 +115,32 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> float:
         """0 to 1, ``TOXIC_SCORE`` at the calibrated border between the classes."""
-        saved = saved_bytes(word_windows(text)[1], self.dictionaries)
+        saved = saved_bytes(windows_of(words_of(text)), self.dictionaries)
         return float(1 / (1 + np.exp(-np.clip(np.dot(self.weights, summary(saved)) + self.offset, -50, 50))))
 
 
 def first_copies(documents: list[list[bytes]]) -> np.ndarray:
-    """Which documents share less than half of their word pairs with earlier ones: copies prove nothing twice."""
-    seen: set[tuple[bytes, bytes]] = set()
+    """Which documents share less than half of their five-word runs with earlier ones: copies prove nothing twice.
+
+    A sixteenth of the runs, the same ones in every document, stands for all.
+    """
+    seen: set[int] = set()
     new = []
     for words in documents:
-        pairs = set(pairwise(words))
-        new.append(2 * len(pairs - seen) >= len(pairs))
-        seen |= pairs
+        runs = {crc for i in range(len(words) - 4) if (crc := crc32(b" ".join(words[i : i + 5]))) % 16 == 0}
+        new.append(2 * len(runs - seen) >= len(runs))
+        seen |= runs
     return np.array(new, bool)
 
 
 def fit_model(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
     """Train both dictionaries on labelled texts and calibrate the score on the same texts, each group of copies once."""
-    cut = [word_windows(text) for text in texts]
-    new = first_copies([words for words, _ in cut])
-    cut, toxic = [found for found, first in zip(cut, new.tolist(), strict=True) if first], toxic[new]
-    dictionaries = train_dictionaries([words for words, _ in cut], toxic)
-    rows = np.array([summary(saved_bytes(windows, dictionaries)) for _, windows in cut]).reshape(len(cut), len(SAVINGS) + 1)
+    same: dict[bytes, bytes] = {}  # one object for each different word
+    documents = [[same.setdefault(word, word) for word in words_of(text)] for text in texts]
+    new = first_copies(documents)
+    documents, toxic = list(compress(documents, new.tolist())), toxic[new]
+    dictionaries = train_dictionaries(documents, toxic)
+    rows = np.array([summary(saved_bytes(windows_of(words), dictionaries)) for words in documents]).reshape(len(documents), len(SAVINGS) + 1)
     return ToxicityModel(dictionaries, *calibrate(rows, toxic))
 
 
