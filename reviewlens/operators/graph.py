@@ -161,7 +161,7 @@ def product_rank(
             ).alias("rank"),
             F.col("rank").alias("_old"),
         )
-        updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
+        held = updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
         change, dangling = updated.agg(
             F.sum(F.abs(F.col("rank") - F.col("_old"))),
             F.coalesce(F.sum(F.when(F.col("W") == 0, F.col("rank"))), F.lit(0.0)),
@@ -171,7 +171,7 @@ def product_rank(
             updated = updated.checkpoint()
         if previous is not None:
             previous.unpersist()
-        previous, ranks = updated, updated
+        previous, ranks = held, updated
         if change < tolerance:
             break
     else:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import fields as fx
 from reviewlens.operators.sizing import sized_join
+from reviewlens.sources.reviews import line_counts
 
 # Rule names reported by the review checks, in evaluation order.
 REVIEW_RULES = ("width", "product_id", "helpfulness", "score")
@@ -59,9 +60,8 @@ def review_field_violations(records: DataFrame, fields_col: str = "fields") -> D
 
 def validate_review_lines(lines: DataFrame) -> DataFrame:
     """Check every distinct review line: field count, product ID, helpfulness and score form."""
-    distinct_lines = lines.select("source_file", "line_no", "line").dropDuplicates(["source_file", "line_no"])
-    split = distinct_lines.select("source_file", "line_no", fx.split_tabs(F.col("line")).alias("fields"))
-    return review_field_violations(split)
+    split = lines.select("source_file", "line_no", fx.split_tabs(F.col("line")).alias("fields"))
+    return review_field_violations(split).dropDuplicates(["rule", "source_file", "line_no"])
 
 
 def category_block_violations(blocks: DataFrame) -> DataFrame:
@@ -90,10 +90,7 @@ def raise_if_any(violations: DataFrame, what: str) -> DataFrame:
 
 def repeated_shard_loads(lines: DataFrame) -> DataFrame:
     """Shard files in which some line number occurs more than once, with the size of the excess."""
-    per_file = lines.groupBy("source_file").agg(
-        _count().alias("row_count"), F.count_distinct("line_no").alias("distinct_lines")
-    )
-    return per_file.where(F.col("row_count") > F.col("distinct_lines")).select(
+    return line_counts(lines).where(F.col("row_count") > F.col("distinct_lines")).select(
         "source_file",
         "row_count",
         "distinct_lines",

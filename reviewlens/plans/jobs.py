@@ -15,7 +15,7 @@ from reviewlens.functions import fields as fx
 from reviewlens.operators import calendar, listings, products, quality, sketches, users
 from reviewlens.plans import reports
 from reviewlens.sources import tables
-from reviewlens.sources.catalog import ALL_TAG, MUSIC_TAG, require_tag
+from reviewlens.sources.catalog import ALL_TAG, MUSIC_TAG, in_category
 from reviewlens.sources.category_dump import category_blocks, category_path_rollup as path_rollup
 from reviewlens.sources.category_dump import product_categories
 from reviewlens.sources.dumps import DUMP_REVIEW_COLUMNS, dump_reviews, review_records
@@ -103,6 +103,11 @@ def top_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_by_count(load_reviews(spark, tables_dir), "user_id")
 
 
+def reviewer_helpfulness_rank(spark: SparkSession, tables_dir: str, min_votes: int = 10) -> DataFrame:
+    """Known users ranked by the helpful votes that their reviews received."""
+    return reports.reviewer_helpfulness_rank(load_reviews(spark, tables_dir), min_votes)
+
+
 # ---------------------------------------------------------------- products and users
 
 
@@ -167,8 +172,9 @@ def review_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reviews_of_category(spark: SparkSession, tables_dir: str, tag: str = MUSIC_TAG) -> DataFrame:
     """The typed reviews of one category tag (``ALL``: every review); an unknown tag is an error."""
-    require_tag(tables.read_table(spark, tables_dir, tables.CATALOG), tag)
-    reviews = load_reviews(spark, tables_dir)
+    catalog = tables.read_table(spark, tables_dir, tables.CATALOG)
+    lines = tables.read_table(spark, tables_dir, tables.REVIEW_LINES).where(in_category(catalog, tag))
+    reviews = typed_reviews(lines, catalog)
     if tag != ALL_TAG:
         reviews = reviews.where(F.col("category") == tag)
     return reviews.select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import fields as fx
@@ -214,6 +214,25 @@ def helpfulness_by_score(reviews: DataFrame, tags: Sequence[str] = MUSIC_AND_ALL
     )
 
 
+def reviewer_helpfulness_rank(reviews: DataFrame, min_votes: int = 10, tags: Sequence[str] = MUSIC_AND_ALL) -> DataFrame:
+    """(tag, user_id, helpful_votes, total_votes, rank_no) of known users with at least ``min_votes`` votes.
+
+    Users with equal helpful votes share a rank, and the next rank is skipped accordingly. Ranks come
+    from counts per number of votes, so no task orders all users of a tag.
+    """
+    voted = reviews.where(F.col("user_id").isNotNull() & F.col("helpful_votes").isNotNull() & (F.col("total_votes") > 0))
+    totals = (
+        with_tags(voted.select("category", "user_id", "helpful_votes", "total_votes"), tags)
+        .groupBy("tag", "user_id")
+        .agg(F.sum("helpful_votes").alias("helpful_votes"), F.sum("total_votes").alias("total_votes"))
+        .where(F.col("total_votes") >= min_votes)
+    )
+    above = Window.partitionBy("tag").orderBy(F.desc("helpful_votes")).rowsBetween(Window.unboundedPreceding, -1)
+    levels = totals.groupBy("tag", "helpful_votes").agg(F.count(F.lit(1)).alias("_users"))
+    ranks = levels.select("tag", "helpful_votes", (F.coalesce(F.sum("_users").over(above), F.lit(0)) + 1).alias("rank_no"))
+    return totals.join(ranks, ["tag", "helpful_votes"]).select("tag", "user_id", "helpful_votes", "total_votes", "rank_no")
+
+
 def pearson(x: str, y: str) -> Column:
     """Pearson correlation, NULL for fewer than two rows or a constant variable."""
     defined = (

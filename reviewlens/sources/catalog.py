@@ -9,6 +9,9 @@ the per-row cost of category tagging is one hash lookup.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +34,13 @@ def glob_regex(glob: Column) -> Column:
     return F.concat(F.lit("^"), escaped, F.lit("$"))
 
 
+def matches_glob(name: Column, glob: str) -> Column:
+    """Whether ``name`` matches a shell glob. Globs with only ``*`` become LIKE, which filters reach the scan as prefixes."""
+    if re.search(r"[?\[\\]", glob):
+        return F.regexp_like(name, glob_regex(F.lit(glob)))
+    return name.like(re.sub("[%_]", r"\\\g<0>", glob).replace("*", "%"))
+
+
 def category_patterns(catalog: DataFrame) -> DataFrame:
     """(category, pattern) for every real category, checked to be small."""
     patterns = catalog.where(F.col("tag") != ALL_TAG).select(
@@ -66,17 +76,27 @@ def category_column(catalog: DataFrame, source_file: Column | None = None) -> Co
     """A CASE expression giving the category of ``source_file`` per row.
 
     Used where the distinct file list is not known up front, as in a stream.
-    The catalog is collected after its size check; its patterns become
-    literals, so each regex is compiled once per task.
+    The catalog is collected after its size check; each of its globs becomes a
+    literal pattern. Should globs overlap, the smallest tag wins.
     """
     source_file = source_file if source_file is not None else F.col("source_file")
-    rows = category_patterns(catalog).orderBy("category").collect()
+    rows = catalog.where(F.col("tag") != ALL_TAG).select("tag", "file_glob").limit(CATALOG_ROW_LIMIT + 1).collect()
+    if len(rows) > CATALOG_ROW_LIMIT:
+        raise ValueError(f"category_catalog has more than {CATALOG_ROW_LIMIT} rows; it must be a small lookup table")
     result = F.lit(None).cast("string")
-    for row in reversed(rows):
-        result = F.when(source_file.rlike(row["pattern"]), F.lit(row["category"])).otherwise(result)
+    for row in sorted(rows, reverse=True):
+        result = F.when(matches_glob(source_file, row["file_glob"]), F.lit(row["tag"])).otherwise(result)
     return result
 
 
+def in_category(catalog: DataFrame, tag: str) -> Column:
+    """Whether ``source_file`` matches a glob of ``tag``; an unknown tag is an error."""
+    globs = [row["file_glob"] for row in catalog.where(F.col("tag") == tag).select("file_glob").collect()]
+    if not globs:
+        raise ValueError(f"unknown category tag: {tag!r}")
+    return reduce(lambda a, b: a | b, [matches_glob(F.col("source_file"), glob) for glob in globs])
+
+
 def dump_file_category(catalog: DataFrame, rows: DataFrame) -> DataFrame:
     """Add ``category`` to dump-file rows: the tag whose stem equals the name up to its last '-'."""
     stems = require_small(
@@ -89,9 +109,3 @@ def dump_file_category(catalog: DataFrame, rows: DataFrame) -> DataFrame:
     stem = F.regexp_extract(F.col("source_file"), r"^(.*)-[^-]*$", 1)
     keyed = rows.withColumn("_stem", F.when(F.col("source_file").contains("-"), stem))
     return keyed.join(F.broadcast(stems), "_stem", "left").drop("_stem")
-
-
-def require_tag(catalog: DataFrame, tag: str) -> None:
-    """Raise ValueError unless ``tag`` is a catalog tag."""
-    if catalog.where(F.col("tag") == tag).limit(1).count() == 0:
-        raise ValueError(f"unknown category tag: {tag!r}")

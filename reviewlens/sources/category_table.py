@@ -28,15 +28,15 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def snapshot_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Snapshot numbers present under ``table_dir`` (complete ones only)."""
+def snapshot_versions(spark: SparkSession, table_dir: str, complete: bool = True) -> list[int]:
+    """Snapshot numbers present under ``table_dir``; with ``complete``, only those of finished merges."""
     root, fs = _hadoop_path(spark, table_dir)
     if not fs.exists(root):
         return []
     versions = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/products/_SUCCESS")):
+        if name.startswith("v=") and (not complete or fs.exists(status.getPath().suffix("/products/_SUCCESS"))):
             versions.append(int(name[2:]))
     return sorted(versions)
 
@@ -76,7 +76,8 @@ def upsert_product_table(spark: SparkSession, blocks: DataFrame, table_dir: str)
     else:
         all_blocks = blocks.dropDuplicates(LINE_KEY)
         products = product_categories(all_blocks)
-    target = f"{root}/v={(versions[-1] + 1) if versions else 1}"
+    # A merge that stopped half way leaves its number unused.
+    target = f"{root}/v={max(snapshot_versions(spark, root, complete=False), default=0) + 1}"
     all_blocks.write.parquet(f"{target}/blocks")
     products.write.parquet(f"{target}/products")
     return spark.read.parquet(f"{target}/products")

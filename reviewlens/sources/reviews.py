@@ -6,10 +6,9 @@ loaded twice counts once, while the same review filed in two category shards
 stays two rows (the whole-corpus reports count it twice).
 
 Repeats come from shards loaded more than once, so only those shards need
-de-duplication: a key-only aggregate finds the shards with a repeated
-(source_file, line_no) and, in the same small job, each shard's category;
-rows of every other shard go straight on without a shuffle, and only the
-repeated shards' rows pass through ``dropDuplicates``.
+de-duplication: bitmaps of line numbers find the shards with a repeated
+(source_file, line_no); rows of every other shard go straight on without a
+shuffle, and only the repeated shards' rows pass through ``dropDuplicates``.
 Fields are typed before that, so Catalyst prunes every field a query does
 not use from the de-duplication shuffle too.
 """
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from reviewlens.functions import fields as fx
-from reviewlens.sources.catalog import file_categories, with_file_category
+from reviewlens.sources.catalog import category_column
 
 LINE_KEY = ["source_file", "line_no"]
 
@@ -55,11 +54,6 @@ TYPED_COLUMNS = [
     "text",
 ]
 
-# Shard files listed by name (with category and repeat flag) up to this many;
-# beyond it, every line goes through the de-duplication shuffle and the
-# category is joined.
-SHARD_LIST_LIMIT = 100_000
-
 # Raw facts kept next to the typed columns for quality and arrival-order jobs.
 RAW_COLUMNS = ["file_modified", "n_fields", "price_text", "score_text"]
 
@@ -95,48 +89,35 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
     return split.select("source_file", "file_modified", "line_no", *type_fields(F.col("_fields")))
 
 
-def shard_facts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(source_file, category, repeated) per shard file, from a key-only aggregate.
+def line_counts(lines: DataFrame) -> DataFrame:
+    """(source_file, row_count, distinct_lines) of each shard file.
 
-    ``repeated`` is true when some line number of the file occurs more than
-    once; ``category`` comes from the catalog globs, matched once per file.
+    Line numbers are marked in bitmaps before the shuffle, so that a shard sends
+    one small row for each run of 32,768 lines, not one for each line.
     """
-    keys = lines.groupBy(*LINE_KEY).agg((F.count(F.lit(1)) > 1).alias("_repeat"))
-    files = keys.groupBy("source_file").agg(F.max("_repeat").alias("repeated"))
-    return file_categories(files.select("source_file"), catalog).join(files, "source_file")
-
-
-def _in_files(names: list[str]) -> F.Column:
-    return F.coalesce(F.col("source_file").isin(names), F.lit(False)) if names else F.lit(False)
+    marked = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("line_no")))
+    runs = lines.groupBy("source_file", F.bitmap_bucket_number("line_no").alias("_run")).agg(
+        F.count(F.lit(1)).alias("_rows"), marked.alias("_distinct")
+    )
+    return runs.groupBy("source_file").agg(F.sum("_rows").alias("row_count"), F.sum("_distinct").alias("distinct_lines"))
 
 
 def typed_reviews(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """The typed reviews: typed fields, file category, one row per (source_file, line_no).
 
-    One small job lists every shard file with its category and whether it
-    holds repeated lines. Up to SHARD_LIST_LIMIT files, the category becomes
-    a literal per-category file-set lookup and only the repeated shards' rows
-    are de-duplicated (the rest skip that shuffle). Beyond the limit, all rows
-    are de-duplicated and the category is a size-checked join.
+    One small job names the shard files with repeated lines. Only their lines
+    pass through the de-duplication shuffle; both file filters reach the scan.
 
     Columns are ``TYPED_COLUMNS`` followed by ``RAW_COLUMNS``; unused ones are
     pruned by the optimizer.
     """
-    parsed = parse_review_lines(lines)
-    facts = shard_facts(lines, catalog).limit(SHARD_LIST_LIMIT + 1).collect()
-    if len(facts) > SHARD_LIST_LIMIT:
-        tagged = with_file_category(parsed.dropDuplicates(LINE_KEY), catalog, files=lines)
-        return tagged.select(*TYPED_COLUMNS, *RAW_COLUMNS)
-    by_category: dict[str, list[str]] = {}
-    for row in facts:
-        if row["category"] is not None:
-            by_category.setdefault(row["category"], []).append(row["source_file"])
-    category = F.lit(None).cast("string")
-    for tag in sorted(by_category, reverse=True):
-        category = F.when(_in_files(by_category[tag]), F.lit(tag)).otherwise(category)
-    repeated = _in_files([row["source_file"] for row in facts if row["repeated"]])
-    distinct = parsed.where(~repeated).unionByName(parsed.where(repeated).dropDuplicates(LINE_KEY))
-    return distinct.withColumn("category", category).select(*TYPED_COLUMNS, *RAW_COLUMNS)
+    repeated = [row["source_file"] for row in line_counts(lines).where("row_count > distinct_lines").select("source_file").collect()]
+    reviews = parse_review_lines(lines)
+    if repeated:
+        loaded_twice = F.col("source_file").isin(repeated)
+        once = parse_review_lines(lines.where(F.col("source_file").isNull() | ~loaded_twice))
+        reviews = once.unionByName(parse_review_lines(lines.where(loaded_twice)).dropDuplicates(LINE_KEY))
+    return reviews.withColumn("category", category_column(catalog)).select(*TYPED_COLUMNS, *RAW_COLUMNS)
 
 
 def select_fields(lines: DataFrame, positions: Sequence[int] = (0, 7, 6)) -> DataFrame:

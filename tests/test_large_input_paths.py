@@ -1,15 +1,13 @@
 """The paths taken when lookups are too large to broadcast give the same rows.
 
-Small inputs always take the broadcast and listed-file paths; here the size
-checks are forced to fail so the shuffle-join and full de-duplication paths
-run on the sample tables.
+Small inputs always take the broadcast paths; here the size
+checks are forced to fail so the shuffle-join paths run on the sample tables.
 """
 
 import pytest
 
 from reviewlens.operators import graph, sizing
 from reviewlens.plans import jobs, oracle
-from reviewlens.sources import reviews as reviews_module
 from tests.compare import assert_same_rows, duck_connection
 
 JOBS = [
@@ -33,7 +31,6 @@ def no_broadcast(monkeypatch):
         return real(df, max_rows) if max_rows < sizing.BROADCAST_ROW_LIMIT else False
 
     monkeypatch.setattr(sizing, "fits_broadcast", only_small_catalogs)
-    monkeypatch.setattr(reviews_module, "SHARD_LIST_LIMIT", 0)
     monkeypatch.setattr(graph, "BROADCAST_ROW_LIMIT", 0)
 
 
