@@ -85,7 +85,7 @@ def train_dictionaries(words: list[list[bytes]], toxic: np.ndarray) -> tuple[byt
 
 @lru_cache(maxsize=8)
 def compressor(content: bytes) -> zstandard.ZstdCompressor:
-    settings = zstandard.ZstdCompressionParameters.from_level(13, min_match=3, write_content_size=False, write_dict_id=False)
+    settings = zstandard.ZstdCompressionParameters.from_level(5, min_match=3, write_content_size=False, write_dict_id=False)
     content = content.rjust(8)
     return zstandard.ZstdCompressor(
         dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT), compression_params=settings
