@@ -105,7 +105,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, shrinkage: float = SHRINKA
     Without labels of both classes, scores follow the share of class 1 among the labels there are.
     """
     known = labels.where("quality in (0, 1)").select("doc_id", "quality")
-    measured = with_statistics(docs.select("doc_id", "text").join(known.select("doc_id"), "doc_id", "left_semi"))
+    measured = with_statistics(docs)  # before the join, so that it shuffles statistics, not texts
     size = len(STATISTICS)
     pairs = [(i, j) for i in range(size) for j in range(i, size)]
     value = lambda i: F.get("statistics", F.lit(i))
