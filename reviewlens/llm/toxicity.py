@@ -1,11 +1,10 @@
-"""Toxic text by compression distance: which of two zstandard dictionaries fits a passage better?
+"""Toxic text by compression distance: which of two zstandard dictionaries fits a text's words better?
 
 One dictionary holds what ordinary text is made of. The other has, before the
-same content, the word beginnings that toxic documents use far more often than
-ordinary ones, each completed to its commonest word. A text is cut into windows
-of a few words, each window is compressed with both, and the bytes that the
-toxic dictionary saves tell how much of it is toxic. How many windows save how
-much becomes a score through thresholds calibrated on the labelled documents.
+same content, the words and word beginnings that toxic documents use far more
+often than ordinary ones. Each word of a text is compressed with both, and the
+bytes that the toxic dictionary saves tell how toxic it is. How many words save
+how much becomes a score through thresholds calibrated on the labelled documents.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import compress
+from itertools import chain, compress
 from zlib import crc32
 
 import numpy as np
@@ -25,12 +24,17 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.staging import staged
 
-WINDOW_WORDS = 3
-OPENING_BYTES = 6
 ORDINARY_BYTES = 8192
 TOXIC_BYTES = 4096
-# Known bytes before each window: without them a short window would be stored as it is, whatever the dictionary.
+# Known bytes before each word: without them a short word would be stored as it is, whatever the dictionary.
 LEAD_BYTES = 32
+# Zstandard starts no match in the last 8 bytes of its input, so these follow each word.
+TAIL = b" " * 8
+# Binary logarithm of the places in a dictionary that are tried for each match.
+SEARCH_LOG = 8
+# Words whose savings are remembered, and the longest of them.
+KNOWN_WORDS = 100_000
+KNOWN_BYTES = 64
 # Log-likelihood ratio from which a word beginning is taken as a mark of toxic text.
 LEAST_EVIDENCE = 20.0
 SAVINGS = (2, 3, 4, 5, 6, 8)
@@ -42,10 +46,6 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().split()
 
 
-def windows_of(words: list[bytes]) -> list[bytes]:
-    return [b" " + b" ".join(words[i : i + WINDOW_WORDS]) for i in range(0, len(words), WINDOW_WORDS)]
-
-
 def evidence(toxic: np.ndarray, ordinary: np.ndarray, n_toxic: int, n_ordinary: int) -> np.ndarray:
     """Log-likelihood ratio of document counts; 0 where ordinary documents have the larger share."""
 
@@ -59,51 +59,87 @@ def evidence(toxic: np.ndarray, ordinary: np.ndarray, n_toxic: int, n_ordinary:
     return np.where(toxic * n_ordinary > ordinary * n_toxic, ratio, 0.0)
 
 
+def toxic_marks(words: list[list[bytes]], toxic: np.ndarray) -> list[bytes]:
+    """Word beginnings of any length, up to whole words, that mark toxic documents; the strongest first.
+
+    Of beginnings that continue each other only the strongest is a mark: languages differ in how much
+    of a word its relatives share, so no fixed length suits them all.
+    """
+    n_toxic, n_ordinary = int(toxic.sum()), int((~toxic).sum())
+    kinds = {kind: [list(set(document)) for document in compress(words, (toxic == kind).tolist())] for kind in (True, False)}
+    weight: dict[bytes, float] = {}
+    length = 1
+    while kinds[True]:
+        counts = Counter(chain.from_iterable({word[:length] for word in document} for document in kinds[True]))
+        found, uses = list(counts), np.array(list(counts.values()), float)
+        # A longer beginning is in no more documents, so one that is too rare even without ordinary uses ends here.
+        enough = evidence(uses, np.zeros(len(uses)), n_toxic, n_ordinary) >= LEAST_EVIDENCE
+        found, uses = list(compress(found, enough.tolist())), uses[enough]
+        others = dict.fromkeys(found, 0)
+        for document in kinds[False]:
+            for opening in {word[:length] for word in document} & others.keys():
+                others[opening] += 1
+        values = evidence(uses, np.array(list(others.values()), float), n_toxic, n_ordinary)
+        weight.update((opening, value) for opening, value in zip(found, values.tolist(), strict=True) if value >= LEAST_EVIDENCE)
+        for kind, documents in kinds.items():
+            longer = ([word for word in document if len(word) > length and word[:length] in others] for document in documents)
+            kinds[kind] = [document for document in longer if document]
+        length += 1
+    marks: list[bytes] = []
+    for opening in sorted(weight, key=lambda o: (-weight[o], -len(o), o)):
+        if not any(opening.startswith(mark) or mark.startswith(opening) for mark in marks):
+            marks.append(opening)
+    return marks
+
+
 def train_dictionaries(words: list[list[bytes]], toxic: np.ndarray) -> tuple[bytes, bytes]:
     """Contents of the ordinary and the toxic dictionary, from the words of labelled documents."""
-    n_toxic, n_ordinary = int(toxic.sum()), int((~toxic).sum())
-    if not n_toxic or not n_ordinary:
+    if toxic.all() or not toxic.any():
         return b" ", b" "
-    openings = {True: Counter(), False: Counter()}
-    frequent = {True: Counter(), False: Counter()}
-    for document, label in zip(words, toxic.tolist(), strict=True):
-        different = set(document)
-        openings[label].update({(b" " + word)[:OPENING_BYTES] for word in different})
-        frequent[label].update(different)
-    found = [opening for opening, count in openings[True].items() if count > 2]
-    counts = np.array([(openings[True][o], openings[False][o]) for o in found], float).reshape(-1, 2)
-    weight = dict(zip(found, evidence(counts[:, 0], counts[:, 1], n_toxic, n_ordinary).tolist(), strict=True))
-    marks = {opening: value for opening, value in weight.items() if value >= LEAST_EVIDENCE}
-    whole: dict[bytes, bytes] = {}
-    for word, _ in sorted(frequent[True].items(), key=lambda item: (-item[1], item[0])):
-        whole.setdefault((b" " + word)[:OPENING_BYTES], b" " + word)
+    marks = toxic_marks(words, toxic)
+    frequent = Counter(chain.from_iterable(set(document) for document in compress(words, (~toxic).tolist())))
     # What lies nearest to the end is cheapest to refer to.
-    ordinary = b"".join(b" " + word for word, _ in reversed(frequent[False].most_common(ORDINARY_BYTES)))[-ORDINARY_BYTES:]
-    characteristic = b"".join(whole[opening] for opening in sorted(marks, key=lambda o: (marks[o], o)))[-TOXIC_BYTES:]
-    return ordinary, characteristic + ordinary
+    ordinary = b"".join(b" " + word for word, _ in reversed(frequent.most_common(ORDINARY_BYTES)))[-ORDINARY_BYTES:]
+    # Both dictionaries know how marks end, so that an ordinary word with such an ending saves nothing.
+    endings = b"".join(mark[len(mark) // 2 :] for mark in marks if len(mark) > 5)[:TOXIC_BYTES]
+    characteristic = b"".join(b" " + mark for mark in reversed(marks))[-TOXIC_BYTES:]
+    return endings + ordinary, characteristic + endings + ordinary
 
 
 @lru_cache(maxsize=8)
 def compressor(content: bytes) -> zstandard.ZstdCompressor:
-    settings = zstandard.ZstdCompressionParameters.from_level(5, min_match=3, write_content_size=False, write_dict_id=False)
+    # A mark lies behind all ordinary words that begin like it, so the search must reach past them.
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        5, min_match=3, search_log=SEARCH_LOG, write_content_size=False, write_dict_id=False
+    )
     content = content.rjust(8)
     return zstandard.ZstdCompressor(
         dict_data=zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT), compression_params=settings
     )
 
 
-def saved_bytes(windows: list[bytes], dictionaries: tuple[bytes, bytes]) -> np.ndarray:
-    """For each window, how many bytes the toxic dictionary saves over the ordinary one."""
-    if not windows:
-        return np.zeros(0, int)
-    lead = dictionaries[0][-LEAD_BYTES:]
-    led = [lead + window for window in windows]
-    ordinary, toxic = (np.fromiter(map(len, compressor(content).multi_compress_to_buffer(led)), int, len(led)) for content in dictionaries)
-    return ordinary - toxic
+def saved_bytes(words: list[bytes], dictionaries: tuple[bytes, bytes], known: dict[bytes, int]) -> np.ndarray:
+    """For each word, how many bytes the toxic dictionary saves over the ordinary one.
+
+    ``known`` keeps the savings of words from one call with these dictionaries to the next.
+    """
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    new = [word for word in dict.fromkeys(words) if word not in known]
+    if new:
+        lead = dictionaries[0][-LEAD_BYTES:] + b" "
+        led = [lead + word + TAIL for word in new]
+        ordinary, toxic = (np.fromiter(map(len, compressor(content).multi_compress_to_buffer(led)), int, len(led)) for content in dictionaries)
+        known.update(zip(new, (ordinary - toxic).tolist(), strict=True))
+    saved = np.fromiter(map(known.__getitem__, words), int, len(words))
+    for word in new:
+        if len(word) > KNOWN_BYTES:
+            del known[word]
+    return saved
 
 
 def summary(saved: np.ndarray) -> list[float]:
-    """What the score is made from: the share of windows that save at least so much, on a logarithmic scale, and their number."""
+    """What the score is made from: the share of words that save at least so much, on a logarithmic scale, and their number."""
     return [*[np.log(((saved >= least).sum() + 0.3) / (len(saved) + 30)) for least in SAVINGS], np.log1p(len(saved))]
 
 
@@ -113,9 +149,9 @@ class ToxicityModel:
     weights: np.ndarray
     offset: float
 
-    def score(self, text: str | None) -> float:
-        """0 to 1, ``TOXIC_SCORE`` at the calibrated border between the classes."""
-        saved = saved_bytes(windows_of(words_of(text)), self.dictionaries)
+    def score(self, text: str | None, known: dict[bytes, int] | None = None) -> float:
+        """0 to 1, ``TOXIC_SCORE`` at the calibrated border between the classes; ``known`` as in ``saved_bytes``."""
+        saved = saved_bytes(words_of(text), self.dictionaries, {} if known is None else known)
         return float(1 / (1 + np.exp(-np.clip(np.dot(self.weights, summary(saved)) + self.offset, -50, 50))))
 
 
@@ -140,7 +176,8 @@ def fit_model(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
     new = first_copies(documents)
     documents, toxic = list(compress(documents, new.tolist())), toxic[new]
     dictionaries = train_dictionaries(documents, toxic)
-    rows = np.array([summary(saved_bytes(windows_of(words), dictionaries)) for words in documents]).reshape(len(documents), len(SAVINGS) + 1)
+    known: dict[bytes, int] = {}
+    rows = np.array([summary(saved_bytes(words, dictionaries, known)) for words in documents]).reshape(len(documents), len(SAVINGS) + 1)
     return ToxicityModel(dictionaries, *calibrate(rows, toxic))
 
 
@@ -186,7 +223,8 @@ def toxicity_of(spark: SparkSession, model: ToxicityModel, text: str) -> Column:
 
     @F.pandas_udf("double")
     def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known: dict[bytes, int] = {}
         for batch in batches:
-            yield pd.Series([shared.value.score(text) for text in batch], dtype="float64")
+            yield pd.Series([shared.value.score(text, known) for text in batch], dtype="float64")
 
     return toxicity(text)

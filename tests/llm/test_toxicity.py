@@ -32,6 +32,30 @@ def test_finds_held_out_toxic_texts_and_leaves_the_others(spark, labelled):
     assert len(rows) > 100 and len(wrong) <= 0.03 * len(rows)
 
 
+def test_finds_toxic_stems_that_ordinary_words_begin_like(spark, documents):
+    """Made-up abusive words with many endings; ordinary words share their first five letters."""
+    endings = "a o en er ung heit lich sam bar los".split()
+
+    def text(i):
+        rng = random.Random(i)
+        words = [word + rng.choice(endings) for word in rng.choices([*PLAIN, "grolvam", "snarfel"], k=80)]
+        for _ in range(6 if i % 4 == 0 else 0):
+            words[rng.randrange(80)] = rng.choice(["grolvik", "snarfted"]) + rng.choice(endings)
+        return " ".join(words)
+
+    docs = documents([text(i) for i in range(400)])
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(docs, labels.where("doc_id % 3 != 1"))
+    wrong = [i for i in range(1, 400, 3) if (model.score(text(i)) >= toxicity.TOXIC_SCORE) != (i % 4 == 0)]
+    assert len(wrong) <= 4
+
+
+def test_short_last_word_counts(spark, labelled):
+    model = toxicity.learn_toxicity(*labelled)
+    saved = toxicity.saved_bytes([b"river", b"grolvik"], model.dictionaries, {})
+    assert saved[0] <= 0 < saved[1]
+
+
 def test_odd_texts_have_a_score(spark, labelled, documents, odd_texts):
     model = toxicity.learn_toxicity(*labelled)
     rows = documents([*odd_texts, text_of(5000, False) + " " + " ".join([text_of(4, True)] * 50)]).select(toxicity.toxicity_of(spark, model, "text").alias("score")).collect()
