@@ -28,8 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest doc_id."""
-    first = simhash.near_duplicate_groups(docs, shingle_words=4, distance=4).select("component_id").distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["component_id"]), "left_semi")
+    return simhash.first_of_each_group(docs, shingle_words=4, distance=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -214,6 +214,14 @@ def connected_groups(links: DataFrame) -> DataFrame:
         edges = staged(small.where("a != b").distinct(), "links")
 
 
+def with_roots(prints: DataFrame, distance: int) -> DataFrame:
+    """``prints``, with distinct values in ``fingerprint``, and ``root``: the smallest fingerprint of the connected group."""
+    prints = staged(prints, "distinct-fingerprints")
+    groups = connected_groups(near_links(prints, distance)).withColumnRenamed("member", "fingerprint")
+    placed = prints.join(groups, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    return staged(placed, "placed-fingerprints")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every document.
 
@@ -222,12 +230,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, distance: int
     Repeated rows stay repeated; a group without any doc_id has a null component.
     """
     marked = staged(with_fingerprints(docs.select("doc_id", "text"), shingle_words).select("doc_id", "fingerprint"), "fingerprints")
-    prints = staged(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    groups = connected_groups(near_links(prints, distance))
-    placed = prints.join(groups.withColumnRenamed("member", "fingerprint"), "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
-    placed = staged(placed, "placed-fingerprints")
+    placed = with_roots(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), distance)
     lowest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     labels = placed.join(lowest, "root").select("fingerprint", "component_id")
     return marked.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def first_of_each_group(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
+    """Exactly one row of ``docs`` for each near-duplicate group: one with the group's smallest doc_id.
+
+    Null doc_ids come last. Rows are numbered, so of repeated rows with one doc_id a single one stays.
+    """
+    numbered = staged(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+    marked = with_fingerprints(numbered, shingle_words).select(
+        "fingerprint", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number").alias("row")
+    )
+    placed = with_roots(marked.groupBy("fingerprint").agg(F.min("row").alias("row")), distance)
+    kept = staged(placed.groupBy("root").agg(F.min("row").alias("row")).select("row.row_number"), "kept-rows")
+    return numbered.join(kept, "row_number", "left_semi").select(docs.columns)

@@ -1,4 +1,5 @@
 import corpus_pipeline
+from reviewlens.llm import simhash
 
 
 def test_stages_filter_mix_and_encode(spark, data_root):
@@ -7,6 +8,8 @@ def test_stages_filter_mix_and_encode(spark, data_root):
     kept = corpus_pipeline.drop_near_duplicates(spark, docs.union(docs), tables_dir)
     assert kept.columns == docs.columns
     assert kept.select("text").distinct().count() <= docs.select("text").distinct().count()
+    groups = simhash.near_duplicate_groups(docs).select("component_id").distinct()
+    assert sorted(row["doc_id"] for row in kept.collect()) == sorted(row["component_id"] for row in groups.collect())
     encoded = corpus_pipeline.run(spark, tables_dir)
     assert encoded.columns == ["doc_id", "source", "n_tokens", "token_ids"]
     rows = encoded.collect()

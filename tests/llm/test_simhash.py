@@ -86,3 +86,10 @@ def test_repeated_and_null_ids(spark):
     rows = [(3, "same words in this text here"), (3, "same words in this text here"), (None, "same words in this text here"), (None, "a wholly different one, alone")]
     found = simhash.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((str(row["doc_id"]), str(row["component_id"])) for row in found) == [("3", "3"), ("3", "3"), ("None", "3"), ("None", "None")]
+
+
+def test_one_row_of_each_group_stays(spark):
+    one, two, three = "same words in this text here", "a wholly different one, alone", "nothing that the others say"
+    rows = [(3, one), (3, one), (None, one), (None, two), (None, two), (5, three), (4, three), (3, three)]
+    kept = simhash.first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((row["text"], row["doc_id"]) for row in kept) == [(two, None), (three, 3), (one, 3)]
