@@ -37,9 +37,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """doc_id, source and token ids (little-endian unsigned 32-bit integers) of every document of the mix."""
-    encoded = byte_bpe.encode_texts(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
-    return encoded.select("doc_id", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
+    """doc_id, source and token ids (little-endian unsigned 32-bit integers) of every document of the mix.
+
+    ``decoded_sha256`` is the digest of the bytes decoded from the ids: that of the text, if none were lost.
+    """
+    encoded = byte_bpe.encode_and_decode(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    n_tokens = (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "source", n_tokens, "token_ids", "decoded_sha256")
 
 
 STAGES = [

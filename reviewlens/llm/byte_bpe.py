@@ -196,6 +196,23 @@ def decode_ids(encoded: DataFrame, rank_path: str, ids: str = "token_ids") -> Da
     return encoded.withColumn("decoded", back(F.col(ids)))
 
 
+def encode_and_decode(docs: DataFrame, rank_path: str, text: str = "text") -> DataFrame:
+    """``docs`` with ``token_ids`` as ``encode_texts`` gives them and ``decoded_sha256``, a digest of the bytes decoded from them.
+
+    Both steps run in one pass, so the decoded bytes never leave the Python worker.
+    """
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
+
+    @F.pandas_udf("token_ids binary, decoded_sha256 string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = replayer(ranks.value)
+        for batch in batches:
+            rows = [(ids, hashlib.sha256(encoder.decode(ids)).hexdigest()) for ids in encoder.encode(["" if t is None else t for t in batch])]
+            yield pd.DataFrame(rows, columns=["token_ids", "decoded_sha256"])
+
+    return docs.withColumn("encoded", both(F.col(text))).select(*docs.columns, "encoded.*")
+
+
 def token_digests(docs: DataFrame, rank_path: str) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256): encode every text, decode its ids, digest both.
 

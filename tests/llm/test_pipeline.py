@@ -11,7 +11,9 @@ def test_stages_filter_mix_and_encode(spark, data_root):
     groups = simhash.near_duplicate_groups(docs).select("component_id").distinct()
     assert sorted(row["doc_id"] for row in kept.collect()) == sorted(row["component_id"] for row in groups.collect())
     encoded = corpus_pipeline.run(spark, tables_dir)
-    assert encoded.columns == ["doc_id", "source", "n_tokens", "token_ids"]
+    assert encoded.columns == ["doc_id", "source", "n_tokens", "token_ids", "decoded_sha256"]
     rows = encoded.collect()
     assert 0 < len({row["doc_id"] for row in rows}) <= docs.count()
     assert all(len(row["token_ids"]) == 4 * row["n_tokens"] for row in rows)
+    digests = {row["doc_id"]: row["digest"] for row in docs.selectExpr("doc_id", "sha2(coalesce(text, ''), 256) AS digest").collect()}
+    assert all(row["decoded_sha256"] == digests[row["doc_id"]] for row in rows)
