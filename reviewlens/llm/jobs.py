@@ -1,7 +1,7 @@
 """Runnable corpus jobs. Each takes (spark, tables_dir) and returns one row per document, page or query match.
 
 The tables are Parquet: ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
-``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url). Tokenizer files lie in the folder that the
+``embeddings`` (vec_id, embedding), ``benchmark`` (item_id, text) and ``pages`` (page_id, url). Tokenizer files lie in the folder that the
 environment variable TOKENIZER_DIR names, unless a job is given another one.
 """
 
@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import byte_bpe, mixing, quality_classifier, quality_rules, sharding, simhash, token_counts, topk_search, toxicity
-from reviewlens.llm import url_filter
+from reviewlens.llm import byte_bpe, collocations, decontamination, mixing, quality_classifier, quality_rules, ranked_search, sharding
+from reviewlens.llm import simhash, token_counts, topk_search, toxicity, url_filter
 
 #: Longest fitting rule decides: (verdict, host, start of the path).
 URL_RULES = [
@@ -99,3 +99,27 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix with weights 5, 2, 1 over the sources takes."""
     return mixing.mix_sizes(table(spark, tables_dir, "documents"))
+
+
+def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    return collocations.mine_phrases(table(spark, tables_dir, "documents"), least=100, longest=5, top=2000)
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of ten words or more shared with benchmark items, and with which."""
+    found = decontamination.shared_passages(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), span=10)
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["first"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.size("item_ids") > 0).alias("contaminated"),
+    )
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), top=50)
