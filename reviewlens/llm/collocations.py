@@ -19,7 +19,7 @@ from itertools import compress
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm.staging import staged
@@ -42,48 +42,43 @@ def language_parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, WordA
                 yield lang, laid
 
 
-def pair_hashes(laid: WordArrays, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where two common words stand side by side in a piece, and the hash of each pair."""
-    beside = common[:-1] & common[1:] & (laid.piece[:-1] == laid.piece[1:])
-    return beside, laid.grams(2)
+def pair_hashes(laid: WordArrays) -> tuple[np.ndarray, np.ndarray]:
+    """Which words have a right neighbour in their piece, and the hash of each two words in a row."""
+    return laid.piece[:-1] == laid.piece[1:], laid.grams(2)
 
 
-def frequent(texts: DataFrame, least: int, words: np.ndarray | None = None) -> np.ndarray:
-    """The set of words, or of pairs of ``words``, that occur at least ``least`` times in their language."""
-    shared = texts.sparkSession.sparkContext.broadcast(words)
+def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
+    """The set of word pairs that occur at least ``least`` times in their language.
+
+    Pairs are counted by 32 bits of their hash. Some rarer pairs may get in, which costs time but changes no count.
+    """
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, laid in language_parts(batches):
-            hashes = laid.hashes
-            if shared.value is not None:
-                beside, pairs = pair_hashes(laid, in_set(shared.value, hashes))
-                hashes = pairs[beside]
-            found, times = np.unique(hashes, return_counts=True)
-            yield pd.DataFrame({"hash": found.view(np.int64), "times": times})
-
-    total = texts.mapInPandas(counts, "hash long, times long").groupBy("hash").agg(F.sum("times").alias("times"))
-    return hash_set(total.where(F.col("times") >= least), "hash")
+            beside, pairs = pair_hashes(laid)
+            found, times = np.unique(pairs[beside].astype(np.uint32), return_counts=True)
+            yield pd.DataFrame({"pair": found.view(np.int32), "times": times})
 
+    total = texts.mapInPandas(counts, "pair int, times long").groupBy("pair").agg(F.sum("times").alias("times"))
+    return hash_set(total.where(F.col("times") >= least), "pair")
 
-def path_parts(laid: WordArrays, words: np.ndarray, pairs: np.ndarray, longest: int) -> Counter[bytes]:
-    """Edges (phrases of ``longest`` words) and end nodes (shorter phrases) of the paths that frequent pairs form.
 
-    Rare words are in no phrase; they count for the empty one.
-    """
-    common = in_set(words, laid.hashes)
-    beside, hashes = pair_hashes(laid, common)
-    linked = np.append(beside & in_set(pairs, hashes), False) if len(common) else common
+def path_parts(laid: WordArrays, pairs: np.ndarray, longest: int) -> Counter[bytes]:
+    """Edges (phrases of ``longest`` words) and end nodes (shorter phrases) of the paths that frequent pairs form."""
+    if not laid.words:
+        return Counter()
+    beside, hashes = pair_hashes(laid)
+    linked = np.append(beside & in_set(pairs, hashes), False)
     # Links in a row up to each word, as far as an edge can use them.
     behind = np.zeros(len(linked), np.int64)
     for _ in range(longest - 1):
         behind[1:] = np.where(linked[:-1], np.minimum(behind[:-1] + 1, longest - 1), 0)
-    found = Counter(compress(laid.words, (common & ~linked & (behind == 0)).tolist()))
+    found = Counter(compress(laid.words, (~linked & (behind == 0)).tolist()))
     for last in np.flatnonzero(behind == longest - 1).tolist():
         found[b" ".join(laid.words[last - longest + 1 : last + 1])] += 1
-    ends = np.flatnonzero(common & ~linked & (behind > 0))
+    ends = np.flatnonzero(~linked & (behind > 0))
     for last, links in zip(ends.tolist(), np.minimum(behind[ends], longest - 2).tolist(), strict=True):
         found[b" ".join(laid.words[last - links : last + 1])] += 1
-    found[b""] += int((~common).sum())
     return found
 
 
@@ -92,25 +87,21 @@ def phrase_counts(texts: DataFrame, longest: int, least: int) -> DataFrame:
 
     The phrase of length 0 counts all words of its language.
     """
-    words = frequent(texts, least)
-    pairs = frequent(texts, least, words)
-    shared = texts.sparkSession.sparkContext.broadcast((words, pairs))
+    shared = texts.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least))
 
     def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for lang, laid in language_parts(batches):
-            found = path_parts(laid, *shared.value, longest)
+            found = path_parts(laid, shared.value, longest)
             yield pd.DataFrame({"lang": lang, "phrase": [phrase.decode() for phrase in found], "times": list(found.values())})
 
     counted = texts.mapInPandas(parts, "lang string, phrase string, times long").groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
-    length = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
-    parts_found = staged(counted.withColumn("length", length), "phrase-edges")
+    parts_found = staged(counted.withColumn("length", F.size(F.split("phrase", " "))), "phrase-edges")
     ends = parts_found.where(F.col("length") < longest)
     levels = [parts_found.where(F.col("length") == longest).select("lang", "length", "phrase", "times")]
     for size in range(longest - 1, -1, -1):
         leaving = levels[-1].select("lang", F.substring_index("phrase", " ", size).alias("phrase"), "times")
-        ending = ends.where(F.col("length") >= size) if size else ends.where("length = 0")
-        ending = ending.select("lang", F.substring_index("phrase", " ", -size).alias("phrase"), "times")
-        flow = leaving.unionAll(ending).groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
+        ending = ends.where(F.col("length") >= size).select("lang", F.substring_index("phrase", " ", -size).alias("phrase"), "times")
+        flow = (leaving.unionAll(ending) if size else leaving).groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
         levels.append(staged(flow.select("lang", F.lit(size).alias("length"), "phrase", "times"), "phrase-flow"))
     return reduce(DataFrame.unionAll, levels)
 
@@ -148,7 +139,8 @@ def rank_phrases(counts: DataFrame, top: int) -> DataFrame:
         .withColumn("score", F.expr("(1000BD * a * n) div (cast(l as decimal(19, 0)) * r)"))
     )
     weakest = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "cut", "l", "r")).alias("weak"))
-    order = "PARTITION BY lang ORDER BY weak.score DESC, a DESC, phrase"
-    return weakest.withColumn("rank", F.expr(f"row_number() OVER ({order})")).where(F.col("rank") <= top).select(
-        "lang", "rank", "phrase", "a", "weak.l", "weak.r", "n", "weak.score"
-    )
+    # A first cut within shares of a language leaves few rows for the task that ranks it.
+    for share in (F.pmod(F.xxhash64("phrase"), F.lit(64)), F.lit(0)):
+        order = Window.partitionBy("lang", share).orderBy(F.desc("weak.score"), F.desc("a"), "phrase")
+        weakest = weakest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return weakest.select("lang", "rank", "phrase", "a", "weak.l", "weak.r", "n", "weak.score")

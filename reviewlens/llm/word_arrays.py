@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 SPACE, BREAK = 32, 10
 # Texts are laid out together up to about this many characters; a longer text stands alone.
-STRETCH_CHARS = 4_000_000
+STRETCH_CHARS = 2_000_000
 # Bytes hashed at a time, so that one very long text needs little more memory than its own size.
 HASH_BLOCK = 1 << 18
 FACTOR, INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
@@ -119,7 +119,7 @@ def text_stretches(texts: Sequence[str | None]) -> Iterator[slice]:
 
 def hash_set(hashes: DataFrame, column: str) -> np.ndarray:
     """A bitmap that holds every hash of ``column``, and a few others by chance: at most 8 MB, built by Spark."""
-    slot = F.col(column).bitwiseAND(F.lit((1 << SET_BITS) - 1))
+    slot = F.col(column).cast("long").bitwiseAND(F.lit((1 << SET_BITS) - 1))
     parts = hashes.groupBy(F.shiftright(slot, 15).alias("part")).agg(F.bitmap_construct_agg(slot.bitwiseAND(F.lit(32767))).alias("bits"))
     bitmap = np.zeros((1 << SET_BITS - 15, 4096), np.uint8)
     for row in parts.collect():
