@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.llm.expressions import free_name
 from reviewlens.llm.splitting import split_words
 
 # Texts are gathered up to this many characters before their new words are encoded together.
@@ -199,7 +200,8 @@ def decode_ids(encoded: DataFrame, rank_path: str, ids: str = "token_ids") -> Da
 def encode_and_decode(docs: DataFrame, rank_path: str, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` as ``encode_texts`` gives them and ``decoded_sha256``, a digest of the bytes decoded from them.
 
-    Both steps run in one pass, so the decoded bytes never leave the Python worker.
+    Both steps run in one pass, so the decoded bytes never leave the Python worker. Columns with the names
+    of the two results are replaced; all others stay.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
 
@@ -210,7 +212,9 @@ def encode_and_decode(docs: DataFrame, rank_path: str, text: str = "text") -> Da
             rows = [(ids, hashlib.sha256(encoder.decode(ids)).hexdigest()) for ids in encoder.encode(["" if t is None else t for t in batch])]
             yield pd.DataFrame(rows, columns=["token_ids", "decoded_sha256"])
 
-    return docs.withColumn("encoded", both(F.col(text))).select(*docs.columns, "encoded.*")
+    name = free_name(docs, "encoded")
+    others = [F.col(f"`{column}`") for column in docs.columns if column.lower() not in ("token_ids", "decoded_sha256")]
+    return docs.withColumn(name, both(F.col(text))).select(*others, f"{name}.*")
 
 
 def token_digests(docs: DataFrame, rank_path: str) -> DataFrame:

@@ -18,9 +18,11 @@ from itertools import combinations, repeat
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.llm.expressions import free_name
 from reviewlens.llm.staging import staged
 
 # Bits of a fingerprint are cut into this many blocks; more blocks make more, but smaller shards.
@@ -236,15 +238,28 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, distance: int
     return marked.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def file_backed(docs: DataFrame) -> DataFrame:
+    """``docs`` if its rows have a position in a file, else a staged copy."""
+    try:
+        docs.select("_metadata.row_index")
+        return docs
+    except AnalysisException:
+        return staged(docs, "documents")
+
+
 def first_of_each_group(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
     """Exactly one row of ``docs`` for each near-duplicate group: one with the group's smallest doc_id.
 
-    Null doc_ids come last. Rows are numbered, so of repeated rows with one doc_id a single one stays.
+    Null doc_ids come last. A row is known by its file and its place there, so of repeated rows with one
+    doc_id a single one stays. All columns are kept, whatever their names.
     """
-    numbered = staged(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
-    marked = with_fingerprints(numbered, shingle_words).select(
-        "fingerprint", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number").alias("row")
+    docs = file_backed(docs)
+    position = F.struct("_metadata.file_path", "_metadata.row_index")
+    marked = with_fingerprints(docs.select("doc_id", "text", position.alias("position")), shingle_words).select(
+        "fingerprint", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "position").alias("row")
     )
     placed = with_roots(marked.groupBy("fingerprint").agg(F.min("row").alias("row")), distance)
-    kept = staged(placed.groupBy("root").agg(F.min("row").alias("row")).select("row.row_number"), "kept-rows")
-    return numbered.join(kept, "row_number", "left_semi").select(docs.columns)
+    name = free_name(docs, "position")
+    kept = staged(placed.groupBy("root").agg(F.min("row").alias("row")).select(F.col("row.position").alias(name)), "kept-rows")
+    # The kept rows grow with the corpus, so they are never broadcast.
+    return docs.withColumn(name, position).join(kept.hint("merge"), name, "left_semi").select(*[F.col(f"`{column}`") for column in docs.columns])
