@@ -15,24 +15,27 @@ from reviewlens.llm.staging import staged
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that the quality classifier does not reject."""
+    """The documents that the quality classifier does not reject. Null and empty texts are judged like others."""
     model = quality_classifier.learn_quality(docs, table(spark, tables_dir, "labels").where(fold(5) != 0))
     return docs.where(quality_classifier.quality_of(spark, model, "text") >= QUALITY_SCORE)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that score below the border of toxicity."""
-    model = toxicity.learn_toxicity(docs, table(spark, tables_dir, "labels").where(fold(3) != 1))
+    """The documents that score below the border of toxicity; null and empty texts always do.
+
+    The model learns from the whole ``documents`` table: documents that an earlier stage dropped teach it too.
+    """
+    model = toxicity.learn_toxicity(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels").where(fold(3) != 1))
     return docs.where(toxicity.toxicity_of(spark, model, "text") < toxicity.TOXIC_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest doc_id."""
+    """One document of each near-duplicate group, the one with the smallest doc_id. Texts without words are one group."""
     return simhash.first_of_each_group(docs, shingle_words=4, distance=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents as often as a mix with weights 5, 2, 1 over the sources takes them."""
+    """The documents as often as a mix with weights 5, 2, 1 over the sources takes them; texts without words are not taken."""
     return mixing.mix_documents(docs)
 
 
