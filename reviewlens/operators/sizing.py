@@ -1,16 +1,12 @@
-"""Joins whose broadcast side is sized before it is broadcast.
-
-A side is broadcast only after counting it against a row bound; beyond the
-bound the join falls back to a shuffle join, which adaptive execution can
-still split when a key is skewed.
-"""
+"""Joins to lookup tables whose real size is known before Spark picks the kind of join."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from reviewlens.sources.workspace import stored
 
 # Rows a lookup side may have and still be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -21,17 +17,13 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def sized_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join ``big`` to ``small``, broadcasting ``small`` only when it is proven small."""
-    if fits_broadcast(small, max_rows):
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+def sized_join(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``big`` to ``small``, which is worked out once and stored.
+
+    From the stored size Spark broadcasts it below the session's ``spark.sql.autoBroadcastJoinThreshold``. Beyond
+    it takes a shuffle join, which adaptive execution can split when a key is skewed.
+    """
+    return big.join(stored(small, "lookup"), on, how)
 
 
 def require_small(df: DataFrame, max_rows: int, what: str) -> DataFrame:

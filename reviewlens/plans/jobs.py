@@ -3,6 +3,9 @@ tables, and returns the job's result as a DataFrame (nothing is collected).
 
 The review reports cover the music category (``MUSI``) and the whole corpus
 (``ALL``) in one DataFrame, keyed by ``tag``.
+
+Jobs that also write files take the place for them as ``output_dir``; without
+one they take a new folder under the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -12,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions import fields as fx
-from reviewlens.operators import calendar, listings, products, quality, sketches, users
+from reviewlens.operators import behaviour, calendar, listings, products, quality, sketches, users
 from reviewlens.plans import reports
-from reviewlens.sources import tables
+from reviewlens.sources import corpus, tables
 from reviewlens.sources.catalog import ALL_TAG, MUSIC_TAG, in_category
 from reviewlens.sources.category_dump import category_blocks, category_path_rollup as path_rollup
-from reviewlens.sources.category_dump import product_categories
-from reviewlens.sources.dumps import DUMP_REVIEW_COLUMNS, dump_reviews, review_records
-from reviewlens.sources.reviews import TYPED_COLUMNS, select_fields, typed_reviews
+from reviewlens.sources.category_dump import product_categories, write_category_tsv
+from reviewlens.sources.category_table import upsert_product_table
+from reviewlens.sources.dumps import DUMP_REVIEW_COLUMNS, dump_reviews, review_records, write_review_tsv
+from reviewlens.sources.reviews import TYPED_COLUMNS, read_review_shards, read_typed_reviews, select_fields, typed_reviews, write_typed_reviews
+from reviewlens.sources.workspace import new_folder, stored
 
 
 def load_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,9 +35,17 @@ def load_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def load_typed_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct shard line, typed and tagged with its file category."""
-    return load_reviews(spark, tables_dir).select(*TYPED_COLUMNS)
+def load_typed_reviews(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every distinct shard line, typed, into a table partitioned by file category; returns that table."""
+    output_dir = output_dir or new_folder(spark, "typed-reviews")
+    write_typed_reviews(load_reviews(spark, tables_dir), output_dir)
+    return read_typed_reviews(spark, output_dir)
+
+
+def load_shard_files(spark: SparkSession, shard_glob: str, tables_dir: str) -> DataFrame:
+    """The typed reviews of raw shard files (gzipped or plain text) whose paths match a glob."""
+    catalog = tables.read_table(spark, tables_dir, tables.CATALOG)
+    return typed_reviews(stored(read_review_shards(spark, shard_glob), "shard-lines"), catalog).select(*TYPED_COLUMNS)
 
 
 def score_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,8 +92,13 @@ def helpfulness_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.helpfulness_by_product(load_reviews(spark, tables_dir))
 
 
-def helpfulness_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.helpfulness_by_score(load_reviews(spark, tables_dir))
+def helpfulness_by_score(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mean helpfulness of voted reviews per score, also written as one labelled CSV folder per tag."""
+    from reviewlens.plans.suite import HELPFULNESS_BY_SCORE, write_report
+
+    report = stored(reports.helpfulness_by_score(load_reviews(spark, tables_dir)), "helpfulness-by-score")
+    write_report(report, HELPFULNESS_BY_SCORE, output_dir or new_folder(spark, "reports"))
+    return report
 
 
 def price_score_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,12 +288,36 @@ def load_dump_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def convert_review_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_dump_records(spark, tables_dir)
+def convert_review_dumps(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Assemble the dumps into records and write them as gzipped tab-separated text, one dataset per category."""
+    records = stored(load_dump_records(spark, tables_dir), "dump-records")
+    write_review_tsv(records, output_dir or new_folder(spark, "converted-dumps"))
+    return records
+
 
+def load_dump_reviews(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Type the dump records and append those that the typed review table ``output_dir`` does not hold yet."""
+    reviews = stored(dump_reviews(load_dump_records(spark, tables_dir)), "dump-reviews")
+    corpus.load_reviews(reviews, output_dir or new_folder(spark, "review-table"))
+    return reviews.select(*DUMP_REVIEW_COLUMNS)
 
-def load_dump_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dump_reviews(load_dump_records(spark, tables_dir)).select(*DUMP_REVIEW_COLUMNS)
+
+def refresh_review_corpus(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load shards and waiting dumps into the review table and renew the standard reports from it.
+
+    ``output_dir`` holds the table (``reviews``) and a folder of reports for each run. Rows and records
+    that the table knows are not loaded again, so the job can be repeated at any time.
+    """
+    from reviewlens.plans.suite import run_report_suite
+
+    output_dir = (output_dir or new_folder(spark, "review-corpus")).rstrip("/")
+    table = f"{output_dir}/reviews"
+    shards = load_reviews(spark, tables_dir)
+    records = stored(load_dump_records(spark, tables_dir), "dump-records")
+    corpus.load_reviews(shards, table)
+    corpus.load_dump_records(records, table)
+    run_report_suite(spark, corpus.read_reviews(spark, table), new_folder(spark, "reports", within=output_dir))
+    return corpus.load_summary(shards, records, table)
 
 
 def validate_converted_dumps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,8 +329,11 @@ def load_category_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return category_blocks(tables.read_table(spark, tables_dir, tables.CATEGORY_LINES))
 
 
-def convert_category_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_category_blocks(spark, tables_dir)
+def convert_category_dump(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Assemble the category blocks and write each as one tab-separated line: product ID, then its paths."""
+    blocks = stored(load_category_blocks(spark, tables_dir), "category-blocks")
+    write_category_tsv(blocks, output_dir or new_folder(spark, "categories"))
+    return blocks
 
 
 def validate_category_blocks(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
@@ -296,12 +341,18 @@ def validate_category_blocks(spark: SparkSession, tables_dir: str, strict: bool
     return quality.raise_if_any(violations, "category blocks") if strict else violations
 
 
-def product_category_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_product_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listed product with its distinct category paths, straight from the dump."""
     return product_categories(load_category_blocks(spark, tables_dir))
 
 
+def product_category_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the dump's blocks into the product category table ``output_dir`` and return the table."""
+    return upsert_product_table(spark, load_category_blocks(spark, tables_dir), output_dir or new_folder(spark, "product-categories"))
+
+
 def category_path_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return path_rollup(product_category_table(spark, tables_dir))
+    return path_rollup(load_product_categories(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- reviews joined to listings
@@ -309,7 +360,7 @@ def category_path_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reviews_with_category_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listings.reviews_with_category_paths(
-        load_reviews(spark, tables_dir), product_category_table(spark, tables_dir)
+        load_reviews(spark, tables_dir), load_product_categories(spark, tables_dir)
     )
 
 
@@ -329,7 +380,7 @@ def unlisted_reviewed_products(spark: SparkSession, tables_dir: str) -> DataFram
 
 def unreviewed_listed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listings.unreviewed_listed_products(
-        load_reviews(spark, tables_dir), product_category_table(spark, tables_dir)
+        load_reviews(spark, tables_dir), load_product_categories(spark, tables_dir)
     )
 
 
@@ -364,6 +415,42 @@ def product_co_review_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.product_co_review_pairs(load_reviews(spark, tables_dir))
 
 
+def dense_review_core(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The reviews of the largest part of the graph in which every user and product keeps ``k`` partners."""
+    from reviewlens.operators import cores
+
+    return cores.dense_review_core(load_reviews(spark, tables_dir), k)
+
+
+# ---------------------------------------------------------------- reviewers and texts
+
+
+def reviewer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.reviewer_retention(load_reviews(spark, tables_dir))
+
+
+def earlier_score_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.earlier_score_influence(load_reviews(spark, tables_dir))
+
+
+def word_score_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.word_score_lexicon(load_reviews(spark, tables_dir))
+
+
+def adjusted_product_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product's score with the leniency or harshness of its reviewers taken out."""
+    from reviewlens.operators import adjustment
+
+    return adjustment.adjusted_product_scores(load_reviews(spark, tables_dir))
+
+
+def near_duplicate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of reviews with the same or nearly the same text."""
+    from reviewlens.operators import near_texts
+
+    return near_texts.near_duplicate_reviews(load_reviews(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- models
 
 
@@ -401,5 +488,5 @@ def rating_matrix_factorization(spark: SparkSession, tables_dir: str, factors_pa
 def category_path_trend_by_first_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean score trend after the first review, per category path and first score."""
     return listings.category_path_trend_by_first_score(
-        load_reviews(spark, tables_dir), product_category_table(spark, tables_dir)
+        load_reviews(spark, tables_dir), load_product_categories(spark, tables_dir)
     )

@@ -134,6 +134,15 @@ def narrow_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
+def write_report(result: DataFrame, spec: ReportSpec, output_dir: str, tags: Sequence[str] = MUSIC_AND_ALL, text_order: bool = False) -> list[str]:
+    """Write a computed report as one CSV folder per tag; returns their paths."""
+    paths = [f"{output_dir.rstrip('/')}/{spec.prefix}{tag}" for tag in tags]
+    for tag, path in zip(tags, paths, strict=True):
+        rows = result.where(F.col("tag") == tag).drop("tag")
+        write_report_csv(rows, path, spec.labels, spec.order_by, spec.single_file, text_order=text_order)
+    return paths
+
+
 def run_report_suite(
     spark: SparkSession,
     reviews: DataFrame,
@@ -158,14 +167,9 @@ def run_report_suite(
         for spec in specs:
             result = spec.compute(narrow, tags).persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                for tag in tags:
-                    path = f"{output_dir.rstrip('/')}/{spec.prefix}{tag}"
-                    rows = result.where(F.col("tag") == tag).drop("tag")
-                    by_text = price_order == "text" and spec.labels[0] == "Product Price"
-                    write_report_csv(
-                        rows, path, spec.labels, spec.order_by, spec.single_file, text_order=by_text
-                    )
-                    written.append((spec.name, tag, path, rows.count()))
+                by_text = price_order == "text" and spec.labels[0] == "Product Price"
+                for tag, path in zip(tags, write_report(result, spec, output_dir, tags, by_text), strict=True):
+                    written.append((spec.name, tag, path, result.where(F.col("tag") == tag).count()))
             finally:
                 result.unpersist()
     finally:

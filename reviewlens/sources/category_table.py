@@ -20,17 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.sources.category_dump import LINE_KEY, product_categories
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+from reviewlens.sources.workspace import hadoop_path
 
 
 def snapshot_versions(spark: SparkSession, table_dir: str, complete: bool = True) -> list[int]:
     """Snapshot numbers present under ``table_dir``; with ``complete``, only those of finished merges."""
-    root, fs = _hadoop_path(spark, table_dir)
+    root, fs = hadoop_path(spark, table_dir)
     if not fs.exists(root):
         return []
     versions = []

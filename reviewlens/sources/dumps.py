@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions import fields as fx
 from reviewlens.operators.runs import BUCKET_LINES, last_marker
 from reviewlens.sources.catalog import dump_file_category
-from reviewlens.sources.reviews import TYPED_COLUMNS, type_fields
+from reviewlens.sources.reviews import type_fields
 
 LINE_KEY = ["source_file", "line_no"]
 
@@ -103,13 +103,3 @@ DUMP_REVIEW_COLUMNS = [
     "summary",
     "text",
 ]
-
-
-def append_dump_reviews(typed_records: DataFrame, table_path: str) -> None:
-    """Append typed dump reviews to the typed review table under each record's category."""
-    (
-        typed_records.select(*TYPED_COLUMNS)
-        .write.mode("append")
-        .partitionBy("category")
-        .parquet(table_path)
-    )

@@ -170,7 +170,8 @@ def read_review_shards(spark, path: str) -> DataFrame:
     from reviewlens.operators.sizing import sized_join
 
     text = spark.read.option("lineSep", "\n").text(path)
-    name = F.col("source_file") if "source_file" in text.columns else F.col("_metadata.file_name")
+    in_folder = F.regexp_extract("_metadata.file_path", "/source_file=([^/]+)/", 1)
+    name = F.col("source_file") if "source_file" in text.columns else F.coalesce(F.nullif(in_folder, F.lit("")), "_metadata.file_name")
     raw = text.select(
         name.alias("source_file"),
         F.col("_metadata.file_modification_time").alias("file_modified"),

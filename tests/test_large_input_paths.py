@@ -1,12 +1,12 @@
 """The paths taken when lookups are too large to broadcast give the same rows.
 
-Small inputs always take the broadcast paths; here the size
-checks are forced to fail so the shuffle-join paths run on the sample tables.
+Small inputs always take the broadcast paths; here nothing but the catalog may be
+broadcast, so the shuffle-join paths run on the sample tables.
 """
 
 import pytest
 
-from reviewlens.operators import graph, sizing
+from reviewlens.operators import graph
 from reviewlens.plans import jobs, oracle
 from tests.compare import assert_same_rows, duck_connection
 
@@ -24,14 +24,11 @@ JOBS = [
 
 
 @pytest.fixture
-def no_broadcast(monkeypatch):
-    real = sizing.fits_broadcast
-
-    def only_small_catalogs(df, max_rows=sizing.BROADCAST_ROW_LIMIT):
-        return real(df, max_rows) if max_rows < sizing.BROADCAST_ROW_LIMIT else False
-
-    monkeypatch.setattr(sizing, "fits_broadcast", only_small_catalogs)
+def no_broadcast(spark, monkeypatch):
     monkeypatch.setattr(graph, "BROADCAST_ROW_LIMIT", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.mark.parametrize("name", JOBS)
