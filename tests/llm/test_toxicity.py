@@ -69,3 +69,18 @@ def test_without_labels_of_both_kinds(spark, labelled):
     for some, toxic in ((labels.limit(0), False), (labels.where("toxic = 0"), False), (labels.where("toxic = 1"), True)):
         model = toxicity.learn_toxicity(docs, some)
         assert (model.score("any text") >= toxicity.TOXIC_SCORE) == toxic
+
+
+def test_savings_equal_direct_compression(spark, labelled):
+    """Each word's saving is the difference of two plain compressions, whatever else was asked before."""
+    model = toxicity.learn_toxicity(*labelled)
+    words = [*(word.encode() for word in PLAIN + ABUSE), b"x" * 500, b"river"]
+    lead = model.dictionaries[0][-toxicity.LEAD_BYTES :] + b" "
+
+    def size(word, content):
+        return len(toxicity.compressor(content).compress(lead + word + toxicity.TAIL))
+
+    expected = [size(word, model.dictionaries[0]) - size(word, model.dictionaries[1]) for word in words]
+    known = {}
+    assert toxicity.saved_bytes(words, model.dictionaries, known).tolist() == expected
+    assert toxicity.saved_bytes(words[::-1], model.dictionaries, known).tolist() == expected[::-1]
