@@ -186,10 +186,9 @@ def product_co_review_pairs(
 
     Pairs are enumerated only through users with at most ``degree_limit``
     products, so no user contributes more than degree_limit^2 pairs. Users
-    above the limit ("heavy") are few; each product carries its set of heavy
-    users, and a pair's heavy count is the size of the intersection of the two
-    sets. Pairs that no light user links but two heavy users share come from
-    joining heavy users pairwise on common products. Counts are exact. The
+    above the limit ("heavy") are few; they are counted by joining each candidate
+    pair to their edges. Pairs that no light user links but two heavy users share
+    come from joining heavy users pairwise on common products. Counts are exact. The
     edge list feeds several branches, so it is checkpointed once.
     """
     _require_checkpoint_dir(reviews.sparkSession)
@@ -206,7 +205,6 @@ def product_co_review_pairs(
         .agg(F.count(F.lit(1)).alias("light_shared"))
     )
 
-    heavy_sets = heavy.groupBy("product_id").agg(F.collect_set("user_id").alias("heavy_users"))
     ha, hb = heavy.alias("ha"), heavy.alias("hb")
     heavy_user_pairs = ha.join(
         hb, (F.col("ha.product_id") == F.col("hb.product_id")) & (F.col("ha.user_id") < F.col("hb.user_id"))
@@ -226,19 +224,17 @@ def product_co_review_pairs(
     )
 
     candidates = light_pairs.join(heavy_pairs, ["product_a", "product_b"], "full_outer")
-    with_sets = candidates.join(
-        heavy_sets.select(F.col("product_id").alias("product_a"), F.col("heavy_users").alias("ha_set")),
-        "product_a",
-        "left",
-    ).join(
-        heavy_sets.select(F.col("product_id").alias("product_b"), F.col("heavy_users").alias("hb_set")),
-        "product_b",
-        "left",
+    # Heavy users of each candidate pair: those with an edge to both products.
+    heavy_counts = (
+        candidates.select("product_a", "product_b")
+        .join(heavy.withColumnRenamed("product_id", "product_a"), "product_a")
+        .join(heavy.withColumnRenamed("product_id", "product_b"), ["user_id", "product_b"])
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("heavy_shared"))
     )
-    both = F.col("ha_set").isNotNull() & F.col("hb_set").isNotNull()
-    heavy_shared = F.when(both, F.size(F.array_intersect("ha_set", "hb_set"))).otherwise(F.lit(0))
-    shared = (F.coalesce("light_shared", F.lit(0)) + heavy_shared).cast("bigint")
+    shared = F.coalesce("light_shared", F.lit(0)) + F.coalesce("heavy_shared", F.lit(0))
     return (
-        with_sets.select("product_a", "product_b", shared.alias("shared_users"))
+        candidates.join(heavy_counts, ["product_a", "product_b"], "left")
+        .select("product_a", "product_b", shared.cast("bigint").alias("shared_users"))
         .where(F.col("shared_users") >= min_shared)
     )

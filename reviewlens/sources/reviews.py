@@ -15,7 +15,7 @@ not use from the de-duplication shuffle too.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +23,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from reviewlens.functions import fields as fx
 from reviewlens.sources.catalog import category_column
+from reviewlens.sources.workspace import stored
 
 LINE_KEY = ["source_file", "line_no"]
+# Shard files with repeated lines that are named in a plan; more are joined as a table.
+NAMED_SHARDS = 1000
 
 # Schema of the raw review line table.
 REVIEW_LINE_SCHEMA = StructType(
@@ -102,21 +105,33 @@ def line_counts(lines: DataFrame) -> DataFrame:
     return runs.groupBy("source_file").agg(F.sum("_rows").alias("row_count"), F.sum("_distinct").alias("distinct_lines"))
 
 
+def distinct_lines(lines: DataFrame, shape: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``shape(lines)`` with one row per (source_file, line_no); ``shape`` must keep both columns.
+
+    One small job names the shard files with repeated lines. Only their lines pass through the
+    de-duplication shuffle, already shaped; the others go straight on. The names become filters that reach the
+    scan. Should they be too many for that, a join with the table of names deals the lines.
+    """
+    repeated = line_counts(lines).where("row_count > distinct_lines").select("source_file")
+    names = [row["source_file"] for row in repeated.limit(NAMED_SHARDS + 1).collect()]
+    if not names:
+        return shape(lines)
+    if len(names) <= NAMED_SHARDS:
+        loaded_twice = F.col("source_file").isin(names)
+        once, again = lines.where(F.col("source_file").isNull() | ~loaded_twice), lines.where(loaded_twice)
+    else:
+        repeated = stored(repeated, "repeated-shards")
+        once, again = (lines.join(repeated, "source_file", how) for how in ("left_anti", "left_semi"))
+    return shape(once).unionByName(shape(again).dropDuplicates(LINE_KEY))
+
+
 def typed_reviews(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """The typed reviews: typed fields, file category, one row per (source_file, line_no).
 
-    One small job names the shard files with repeated lines. Only their lines
-    pass through the de-duplication shuffle; both file filters reach the scan.
-
     Columns are ``TYPED_COLUMNS`` followed by ``RAW_COLUMNS``; unused ones are
     pruned by the optimizer.
     """
-    repeated = [row["source_file"] for row in line_counts(lines).where("row_count > distinct_lines").select("source_file").collect()]
-    reviews = parse_review_lines(lines)
-    if repeated:
-        loaded_twice = F.col("source_file").isin(repeated)
-        once = parse_review_lines(lines.where(F.col("source_file").isNull() | ~loaded_twice))
-        reviews = once.unionByName(parse_review_lines(lines.where(loaded_twice)).dropDuplicates(LINE_KEY))
+    reviews = distinct_lines(lines, parse_review_lines)
     return reviews.withColumn("category", category_column(catalog)).select(*TYPED_COLUMNS, *RAW_COLUMNS)
 
 
@@ -130,9 +145,12 @@ def select_fields(lines: DataFrame, positions: Sequence[int] = (0, 7, 6)) -> Dat
         raise ValueError("positions must list one to ten field positions")
     if any(not isinstance(p, int) or isinstance(p, bool) or p < 0 or p > 9 for p in positions):
         raise ValueError("field positions must be integers from 0 to 9")
-    split = lines.select("source_file", "line_no", fx.split_tabs(F.col("line")).alias("_fields"))
-    picked = F.array(*[fx.field_at(F.col("_fields"), p) for p in positions])
-    return split.select("source_file", "line_no", picked.alias("picked")).dropDuplicates(LINE_KEY)
+
+    def picked(lines: DataFrame) -> DataFrame:
+        split = lines.select("source_file", "line_no", fx.split_tabs(F.col("line")).alias("_fields"))
+        return split.select("source_file", "line_no", F.array(*[fx.field_at(F.col("_fields"), p) for p in positions]).alias("picked"))
+
+    return distinct_lines(lines, picked)
 
 
 def write_typed_reviews(

@@ -8,6 +8,7 @@ import pytest
 
 from reviewlens.operators import graph
 from reviewlens.plans import jobs, oracle
+from reviewlens.sources import reviews as review_source
 from tests.compare import assert_same_rows, duck_connection
 
 JOBS = [
@@ -43,3 +44,10 @@ def test_graph_shuffle_paths_match(spark, data_root, no_broadcast):
     assert sum(ranks.values()) == pytest.approx(1.0, abs=1e-9)
     components = graph.co_review_components(reviews).collect()
     assert {r.node_type for r in components} == {"product", "user"}
+
+
+def test_many_repeated_shards_are_dealt_by_a_join(spark, data_root, monkeypatch):
+    tables_dir = f"{data_root}/odd"
+    monkeypatch.setattr(review_source, "NAMED_SHARDS", 0)
+    for name in ("score_frequency", "select_review_fields"):
+        assert_same_rows(getattr(jobs, name)(spark, tables_dir), duck_connection(tables_dir), oracle.reference_sql(name))
