@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import fields as fx
+from reviewlens.operators.product_signals import words_used
 from reviewlens.operators.tags import with_tags
 from reviewlens.sources.catalog import MUSIC_AND_ALL
 
@@ -65,8 +66,7 @@ def word_score_lexicon(reviews: DataFrame, tags: Sequence[str] = MUSIC_AND_ALL)
     Words are runs of Unicode letters in lower case. A review's repeats of a word are dropped within its own row,
     and counts are summed per category before they are summed per tag.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))
-    used = reviews.where("score is not null and text is not null").select("category", "score", F.explode(words).alias("word"))
+    used = reviews.where("score is not null and text is not null").select("category", "score", F.explode(words_used(F.col("text"))).alias("word"))
     counts = used.groupBy("category", "word").agg(F.count("*").alias("n"), F.sum("score").alias("total"))
     return with_tags(counts, tags).groupBy("tag", "word").agg(
         F.sum("n").alias("reviews"), (F.sum("total") / F.sum("n")).alias("avg_score")

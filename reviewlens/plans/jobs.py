@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions import fields as fx
-from reviewlens.operators import behaviour, calendar, listings, products, quality, sketches, users
+from reviewlens.operators import behaviour, calendar, listings, product_signals, products, quality, sketches, users
 from reviewlens.plans import reports
 from reviewlens.sources import corpus, tables
 from reviewlens.sources.catalog import ALL_TAG, MUSIC_TAG, in_category
@@ -161,6 +161,16 @@ def product_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.product_profile(load_reviews(spark, tables_dir))
 
 
+def product_score_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each product's scores changed most, and its mean score before and after."""
+    return product_signals.product_score_shifts(load_reviews(spark, tables_dir))
+
+
+def product_key_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that most set each product's reviews apart from all others."""
+    return product_signals.product_key_words(load_reviews(spark, tables_dir))
+
+
 def user_review_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.user_review_history(load_reviews(spark, tables_dir))
 
