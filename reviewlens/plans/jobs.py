@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions import fields as fx
 from reviewlens.operators import behaviour, calendar, listings, product_signals, products, quality, sketches, users
 from reviewlens.plans import reports
-from reviewlens.sources import corpus, tables
+from reviewlens.sources import corpus, linked, tables
 from reviewlens.sources.catalog import ALL_TAG, MUSIC_TAG, in_category
 from reviewlens.sources.category_dump import category_blocks, category_path_rollup as path_rollup
 from reviewlens.sources.category_dump import product_categories, write_category_tsv
@@ -368,6 +368,12 @@ def category_path_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reviews joined to listings
 
 
+def build_linked_tables(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write linked tables of products, users, reviews and category paths; returns the product table."""
+    listed = stored(load_product_categories(spark, tables_dir), "product-categories")
+    return linked.build_linked_tables(load_reviews(spark, tables_dir), listed, output_dir or new_folder(spark, "linked-tables"))
+
+
 def reviews_with_category_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listings.reviews_with_category_paths(
         load_reviews(spark, tables_dir), load_product_categories(spark, tables_dir)

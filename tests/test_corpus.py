@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens.plans import jobs
-from reviewlens.sources import corpus, dumps, tables
+from reviewlens.sources import corpus, dumps, linked, tables
 from reviewlens.sources.category_dump import read_category_tsv
 from reviewlens.sources.category_table import read_product_table
 from reviewlens.sources.reviews import LINE_KEY, read_typed_reviews, write_review_shards
@@ -95,3 +95,21 @@ def test_shard_files_found_by_a_glob(spark, odd, scratch_dir):
     typed = jobs.load_reviews(spark, odd)
     assert rows_of(found.drop("line_no")) == rows_of(typed.select(*found.drop("line_no").columns))
     assert 0 < music.count() < found.count()
+
+
+def test_linked_tables_are_written_and_their_links_checked(spark, odd, scratch_dir):
+    products = jobs.build_linked_tables(spark, odd, scratch_dir)
+    reviews, users, paths = (spark.read.parquet(f"{scratch_dir}/{name}") for name in ("reviews", "users", "paths"))
+    assert reviews.count() == jobs.load_reviews(spark, odd).count() == products.agg(F.sum("reviews")).first()[0]
+    assert users.count() == reviews.where("user_id is not null").select("user_id").distinct().count()
+    assert paths.count() == products.agg(F.sum(F.size("categories"))).first()[0]
+    linked.require_links(reviews, users, "user_id")
+    for broken in (users.union(users.limit(1)), users.where("user_id != '{}'".format(users.first()["user_id"]))):
+        with pytest.raises(ValueError, match="user_id of a review"):
+            linked.require_links(reviews, broken, "user_id")
+
+
+def test_usual_value_prefers_the_first_of_equally_frequent_ones(spark):
+    rows = [("p", "b"), ("p", "a"), ("p", None), ("p", None), ("q", None), ("r", "x"), ("r", "y"), ("r", "y")]
+    table = spark.createDataFrame(rows, "product_id string, title string")
+    assert {tuple(row) for row in linked.usual_value(table, "product_id", "title").collect()} == {("p", "a"), ("r", "y")}
