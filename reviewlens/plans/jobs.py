@@ -467,6 +467,20 @@ def near_duplicate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_texts.near_duplicate_reviews(load_reviews(spark, tables_dir))
 
 
+def coordinated_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of users who repeatedly review the same products within a week."""
+    from reviewlens.operators import coordination
+
+    return coordination.coordinated_reviewers(load_reviews(spark, tables_dir))
+
+
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for every known user that fit those they liked."""
+    from reviewlens.operators import recommendations
+
+    return recommendations.recommend_products(load_reviews(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- models
 
 
