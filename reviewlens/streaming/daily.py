@@ -32,7 +32,7 @@ _STATE_SCHEMA = "category string, max_time bigint"
 _COUNT_SCHEMA = "category string, review_day date, reviews bigint"
 
 
-def _previous(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+def previous_snapshot(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
     """The newest snapshot in ``path`` written before ``batch_id`` (empty if none)."""
     try:
         snapshots = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
@@ -57,8 +57,8 @@ def process_daily_batch(
         "source_file", "file_modified", "category", "review_time"
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        state = _previous(spark, f"{root}/state", batch_id, _STATE_SCHEMA)
-        pending = _previous(spark, f"{root}/pending", batch_id, _COUNT_SCHEMA)
+        state = previous_snapshot(spark, f"{root}/state", batch_id, _STATE_SCHEMA)
+        pending = previous_snapshot(spark, f"{root}/pending", batch_id, _COUNT_SCHEMA)
 
         shards = lines.groupBy("category", "source_file", "file_modified").agg(
             F.max("review_time").alias("shard_max")
@@ -132,5 +132,5 @@ def daily_review_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Final counts so far: every emitted day plus the days still open in the newest snapshot."""
     root = output_dir.rstrip("/")
     emitted = spark.read.parquet(f"{root}/emitted").select("category", "review_day", "reviews")
-    pending = _previous(spark, f"{root}/pending", 2**62, _COUNT_SCHEMA)
+    pending = previous_snapshot(spark, f"{root}/pending", 2**62, _COUNT_SCHEMA)
     return emitted.unionByName(pending)
