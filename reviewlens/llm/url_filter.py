@@ -35,7 +35,8 @@ class BloomFilter:
         return _places(key, self.level, self.hashes, len(self.words))
 
     def holds(self, key: Column) -> Column:
-        table = F.array(*[F.lit(word).cast("long") for word in self.words])
+        # One constant, whatever the size of the filter; Spark parses it once while it plans.
+        table = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<bigint>")
         answer = F.lit(True)
         for place in self.places(key):
             word = F.get(table, F.floor(place / WORD_BITS).cast("int"))

@@ -33,3 +33,14 @@ def test_cascade_is_exact_for_every_key(spark):
     assert len(filters) > 2
     wrong = universe.withColumn("found", url_filter.is_listed(universe["key"], filters)).where("found != (hash(key) % 7 = 0)")
     assert wrong.count() == 0
+
+
+def test_a_large_filter_is_one_constant(spark):
+    universe = spark.range(300_000).selectExpr("concat('key', id) key")
+    listed = universe.where("hash(key) % 3 = 0")
+    filters = url_filter.build_cascade(listed, universe)
+    assert max(len(level.words) for level in filters) > 2_000
+    judged = universe.withColumn("found", url_filter.is_listed(universe["key"], filters))
+    # The words were parsed while planning, not once per row.
+    assert "split(" not in judged._jdf.queryExecution().optimizedPlan().toString()
+    assert judged.where("found != (hash(key) % 3 = 0)").count() == 0
