@@ -1,135 +1,69 @@
 """Category blocks assembled from a stream of category dump lines.
 
-Lines arrive per file in line order. Grouped by file, a stateful function
-carries the file's unfinished block across batches: an ID line closes the
-open block and opens a new one. Per file the state is one block plus the
-highest line number seen, so a line delivered again (at or below that mark)
-is skipped and state stays bounded by the largest block.
-
-Output rows form a change log: closed blocks are ``complete``; after each
-batch the still-open block is also written as an ``open`` snapshot with a
-rising version, since the last block of a file only closes when the file
-ends. ``final_blocks`` resolves the log to one row per block.
+A file's lines arrive in order, and a block is complete when the next ID line of its file arrives. Each batch puts the
+lines of the blocks still open before its own and assembles them as a whole dump would be, so a large file is spread
+over tasks. Under ``output_dir`` each batch writes, by its ID, so that a batch repeated after a failure replaces its
+own files only:
+
+* ``complete/batch_id=n`` - the blocks that batch n completed;
+* ``open/batch_id=n``     - the lines of each file's unfinished block after batch n, and the file's last line.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-from reviewlens.sources.category_dump import PATH_INDENT
-
-CATEGORY_LINE_SCHEMA = StructType(
-    [
-        StructField("source_file", StringType()),
-        StructField("line_no", LongType()),
-        StructField("line", StringType()),
-    ]
-)
-
-BLOCK_LOG_SCHEMA = (
-    "source_file string, line_no bigint, product_id string, categories array<string>, "
-    "status string, version bigint"
-)
-# White space removed around a path, the same characters as the batch reader's regex class.
-_WHITESPACE = " \t\n\x0b\x0c\r"
-
-_STATE_SCHEMA = (
-    "last_line bigint, block_line bigint, product_id string, paths string, version bigint"
-)
-
-
-def _emit(source_file: str, line_no: int, product_id, paths: list[str], status: str, version: int) -> dict:
-    return {
-        "source_file": source_file,
-        "line_no": line_no,
-        "product_id": product_id,
-        "categories": list(paths),
-        "status": status,
-        "version": version,
-    }
-
-
-def assemble_file_blocks(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Advance one file's block assembly by the lines of this batch."""
-    (source_file,) = key
-    if state.exists:
-        last_line, block_line, product_id, paths_json, version = state.get
-        paths = json.loads(paths_json) if paths_json is not None else None
-    else:
-        last_line, block_line, product_id, paths, version = 0, None, None, None, 0
-    lines = pd.concat(list(batches), ignore_index=True).sort_values("line_no")
-    lines = lines.drop_duplicates("line_no")
-    lines = lines[lines["line_no"] > last_line]
-    out = []
-    for line_no, text in zip(lines["line_no"].tolist(), lines["line"].tolist()):
-        last_line = line_no
-        if text == "":
-            continue
-        if text.startswith(PATH_INDENT):
-            if block_line is None:
-                block_line, product_id, paths = line_no, None, []
-            paths.append(text.strip(_WHITESPACE))
-        else:
-            if block_line is not None:
-                out.append(_emit(source_file, block_line, product_id, paths, "complete", version))
-            block_line, product_id, paths = line_no, text, []
-    version += 1
-    if block_line is not None:
-        out.append(_emit(source_file, block_line, product_id, paths, "open", version))
-    state.update(
-        (last_line, block_line, product_id, json.dumps(paths) if paths is not None else None, version)
-    )
-    if out:
-        yield pd.DataFrame(out)
-
-
-def start_category_blocks(
-    lines: DataFrame, log_dir: str, checkpoint_dir: str, available_now: bool = True
-) -> StreamingQuery:
-    """Assemble blocks from a stream of (source_file, line_no, line) into a block log."""
-    log = lines.groupBy("source_file").applyInPandasWithState(
-        assemble_file_blocks,
-        BLOCK_LOG_SCHEMA,
-        _STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    writer = log.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode(
-        "append"
-    )
+
+from reviewlens.sources.category_dump import category_blocks
+from reviewlens.streaming.daily import previous_snapshot
+
+CATEGORY_LINE_SCHEMA = "source_file string, line_no bigint, line string"
+
+
+def process_category_batch(batch: DataFrame, batch_id: int, output_dir: str) -> None:
+    """Add a batch of dump lines to the blocks; lines that a file already had are passed over."""
+    root = output_dir.rstrip("/")
+    waiting = previous_snapshot(batch.sparkSession, f"{root}/open", batch_id, CATEGORY_LINE_SCHEMA)
+    seen = waiting.groupBy("source_file").agg(F.max("line_no").alias("seen"))
+    new = batch.join(seen, "source_file", "left").where("seen is null or line_no > seen")
+    lines = waiting.unionByName(new.select("source_file", "line_no", "line")).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = category_blocks(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        newest = blocks.groupBy("source_file").agg(F.max("line_no").alias("open_from"))
+        complete = blocks.join(newest, "source_file").where("line_no < open_from").drop("open_from")
+        complete.write.mode("overwrite").parquet(f"{root}/complete/batch_id={batch_id}")
+        ends = lines.groupBy("source_file").agg(F.max("line_no").alias("last_line")).join(newest, "source_file", "left")
+        kept = lines.join(ends, "source_file").where("line_no >= open_from or line_no = last_line")
+        kept.select("source_file", "line_no", "line").write.mode("overwrite").parquet(f"{root}/open/batch_id={batch_id}")
+    finally:
+        blocks.unpersist()
+        lines.unpersist()
+
+
+def start_category_blocks(lines: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Assemble blocks from a stream of (source_file, line_no, line)."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        process_category_batch(batch, batch_id, output_dir)
+
+    writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(log_dir)
+    return writer.start()
 
 
 def category_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Category dump lines arriving as Parquet files in ``landing_dir``, oldest file first."""
-    return (
-        spark.readStream.schema(CATEGORY_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
-
-
-def final_blocks(spark: SparkSession, log_dir: str) -> DataFrame:
-    """One row per block: its complete entry, or its newest open snapshot once input has ended."""
-    log = spark.read.parquet(log_dir)
-    rank = F.row_number().over(
-        Window.partitionBy("source_file", "line_no").orderBy(
-            (F.col("status") == "complete").desc(), F.col("version").desc()
-        )
-    )
-    return (
-        log.withColumn("_rank", rank)
-        .where(F.col("_rank") == 1)
-        .select("source_file", "line_no", "product_id", "categories")
-    )
+    return spark.readStream.schema(CATEGORY_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+
+
+def complete_blocks(spark: SparkSession, output_dir: str) -> DataFrame:
+    """(source_file, line_no, product_id, categories) of the blocks that are complete so far."""
+    return spark.read.parquet(f"{output_dir.rstrip('/')}/complete").drop("batch_id")
+
+
+def final_blocks(spark: SparkSession, output_dir: str) -> DataFrame:
+    """All blocks once the input has ended, which also completes the last block of each file."""
+    rest = previous_snapshot(spark, f"{output_dir.rstrip('/')}/open", 2**62, CATEGORY_LINE_SCHEMA)
+    return complete_blocks(spark, output_dir).unionByName(category_blocks(rest))
