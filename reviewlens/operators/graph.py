@@ -23,6 +23,8 @@ DAMPING = 0.85
 RANK_TOLERANCE = 1e-10
 # Rounds between lineage cuts in iterative jobs.
 CHECKPOINT_EVERY = 5
+# Tasks that share the products of one label when groups are merged.
+LABEL_SPREAD = 32
 # Safety stop for iterative jobs that fail to converge (raises, never truncates).
 MAX_ROUNDS = 10_000
 
@@ -75,8 +77,12 @@ def co_review_components(reviews: DataFrame) -> DataFrame:
         stepped = labels.join(offered, "product_id", "left").select(
             "product_id", F.least("label", F.coalesce("offer", "label")).alias("label")
         )
-        hop = stepped.select(F.col("product_id").alias("label"), F.col("label").alias("hop"))
-        jumped = stepped.join(hop, "label", "left").select(
+        # Most products of a large group name the same label, so their rows are dealt over several tasks.
+        hop = stepped.where(F.col("label") != F.col("product_id")).select(
+            F.col("product_id").alias("label"), F.col("label").alias("hop"), F.explode(F.sequence(F.lit(0), F.lit(LABEL_SPREAD - 1))).alias("spread")
+        )
+        spread = F.pmod(F.hash("product_id"), F.lit(LABEL_SPREAD)).alias("spread")
+        jumped = stepped.select("*", spread).join(hop, ["label", "spread"], "left").select(
             "product_id", F.least("label", F.coalesce("hop", "label")).alias("label")
         ).checkpoint()
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "product_id").where(
