@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.llm.expressions import free_name
@@ -32,6 +32,8 @@ TREE_SIZE = 4096
 # Rows of whole shards that a task gathers before it builds their trees, and pairs it compares at once.
 BATCH_ROWS = 100_000
 BATCH_PAIRS = 2_000_000
+# Parts over which the rows of one item or group are dealt when their smallest value is found.
+KEY_SPREAD = 64
 HASH_SEED = 42
 
 
@@ -190,6 +192,18 @@ def near_links(prints: DataFrame, distance: int, blocks: int = BLOCKS, tree_size
     return cells.repartition("shard").sortWithinPartitions("shard").mapInPandas(links, "a long, b long").distinct()
 
 
+def with_least(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """``rows`` and ``least``: the smallest ``value`` among all rows with the same ``key``.
+
+    One key may hold a third of all rows, so its rows are dealt over ``KEY_SPREAD`` parts. Each part
+    finds its own smallest value first, and only these meet by key.
+    """
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64(value), F.lit(KEY_SPREAD)))
+    parts = dealt.groupBy(key, "part").agg(F.min(value).alias("least"))
+    parts = parts.withColumn("least", F.min("least").over(Window.partitionBy(key)))
+    return dealt.join(parts, [key, "part"]).drop("part")
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
     """(member, root) for the linked items of ``links`` (a, b): root is the smallest item of the connected group.
 
@@ -198,8 +212,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
     until only stars are left. Rounds are staged, so a lost executor repeats one round at most.
     """
 
-    def nearest(pairs: DataFrame) -> DataFrame:
-        return pairs.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+    def hung(pairs: DataFrame) -> DataFrame:
+        return with_least(pairs, "a", "b").withColumn("least", F.least("a", "least"))
 
     edges = staged(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     before = None
@@ -209,9 +223,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("member"), F.col("b").alias("root"))
         before = state
         both = edges.union(edges.select("b", "a"))
-        large = both.join(nearest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        large = large.distinct()
-        small = large.join(nearest(large), "a")
+        large = hung(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        small = hung(large)
         small = small.select(F.col("b").alias("a"), F.col("least").alias("b")).union(small.select("a", "least"))
         edges = staged(small.where("a != b").distinct(), "links")
 
@@ -233,8 +246,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, distance: int
     """
     marked = staged(with_fingerprints(docs.select("doc_id", "text"), shingle_words).select("doc_id", "fingerprint"), "fingerprints")
     placed = with_roots(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), distance)
-    lowest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = placed.join(lowest, "root").select("fingerprint", "component_id")
+    labels = with_least(placed, "root", "first_id").select("fingerprint", F.col("least").alias("component_id"))
     return marked.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

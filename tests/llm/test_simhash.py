@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark.sql import functions as F
 
 from reviewlens.llm import simhash
 
@@ -93,3 +94,20 @@ def test_one_row_of_each_group_stays(spark):
     rows = [(3, one), (3, one), (None, one), (None, two), (None, two), (5, three), (4, three), (3, three)]
     kept = simhash.first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((row["text"], row["doc_id"]) for row in kept) == [(two, None), (three, 3), (one, 3)]
+
+
+def test_rows_of_one_large_group_are_spread_over_tasks(spark):
+    """One item has two thirds of all links, and its rows still meet in several tasks."""
+    links = spark.range(1, 3001).selectExpr("id as a", "if(id <= 2000, 0, 2001) as b")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = simhash.with_least(links, "b", "a").select("a", "b", "least", F.spark_partition_id().alias("task")).collect()
+        found = {row["member"]: row["root"] for row in simhash.connected_groups(links).collect()}
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sorted((row["a"], row["least"]) for row in rows) == [(i, 1 if i <= 2000 else 2001) for i in range(1, 3001)]
+    assert len({row["task"] for row in rows if row["b"] == 0}) > 1
+    assert found == dict.fromkeys(range(1, 2001), 0) | dict.fromkeys(range(2002, 3001), 2001)
