@@ -9,11 +9,10 @@ executor costs at most one round.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators.sizing import BROADCAST_ROW_LIMIT
+from reviewlens.sources.workspace import stored
 
 # Users with more distinct products than this are "heavy" in the pair job:
 # their product pairs are never enumerated; an exact side path counts them.
@@ -21,8 +20,6 @@ PAIR_DEGREE_LIMIT = 1000
 DAMPING = 0.85
 # PageRank stops when the total absolute change of one round is below this.
 RANK_TOLERANCE = 1e-10
-# Rounds between lineage cuts in iterative jobs.
-CHECKPOINT_EVERY = 5
 # Tasks that share the products of one label when groups are merged.
 LABEL_SPREAD = 32
 # Safety stop for iterative jobs that fail to converge (raises, never truncates).
@@ -42,10 +39,12 @@ def _require_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(configured)
 
 
-def _lookup_join(edges: DataFrame, values: DataFrame, key: str, small: bool) -> DataFrame:
-    """Join per-node values to the edge list: broadcast when the node table is proven small,
-    otherwise a shuffle join, which adaptive execution splits where one node holds many edges."""
-    return edges.join(F.broadcast(values) if small else values, key)
+def _lookup_join(edges: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """Join per-node values to the edge list by a shuffle, which adaptive execution splits where one node holds many edges.
+
+    A broadcast would send the values of all nodes through Spark's driver in every round.
+    """
+    return edges.join(values.hint("merge"), key)
 
 
 def co_review_components(reviews: DataFrame) -> DataFrame:
@@ -61,20 +60,18 @@ def co_review_components(reviews: DataFrame) -> DataFrame:
     edges = review_edges(reviews).checkpoint()
     products = reviews.select("product_id").distinct()
     labels = products.select("product_id", F.col("product_id").alias("label")).checkpoint()
-    few_products = labels.count() <= BROADCAST_ROW_LIMIT
-    few_users = edges.select("user_id").distinct().count() <= BROADCAST_ROW_LIMIT
     for _ in range(MAX_ROUNDS):
         user_labels = (
-            _lookup_join(edges, labels, "product_id", few_products)
+            _lookup_join(edges, labels, "product_id")
             .groupBy("user_id")
             .agg(F.min("label").alias("ulabel"))
         )
         offered = (
-            _lookup_join(edges, user_labels, "user_id", few_users)
+            _lookup_join(edges, user_labels, "user_id")
             .groupBy("product_id")
             .agg(F.min("ulabel").alias("offer"))
         )
-        stepped = labels.join(offered, "product_id", "left").select(
+        stepped = labels.join(offered.hint("merge"), "product_id", "left").select(
             "product_id", F.least("label", F.coalesce("offer", "label")).alias("label")
         )
         # Most products of a large group name the same label, so their rows are dealt over several tasks.
@@ -82,10 +79,10 @@ def co_review_components(reviews: DataFrame) -> DataFrame:
             F.col("product_id").alias("label"), F.col("label").alias("hop"), F.explode(F.sequence(F.lit(0), F.lit(LABEL_SPREAD - 1))).alias("spread")
         )
         spread = F.pmod(F.hash("product_id"), F.lit(LABEL_SPREAD)).alias("spread")
-        jumped = stepped.select("*", spread).join(hop, ["label", "spread"], "left").select(
+        jumped = stepped.select("*", spread).join(hop.hint("merge"), ["label", "spread"], "left").select(
             "product_id", F.least("label", F.coalesce("hop", "label")).alias("label")
         ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "product_id").where(
+        changed = jumped.join(labels.withColumnRenamed("label", "old").hint("merge"), "product_id").where(
             F.col("label") != F.col("old")
         ).limit(1).count()
         labels = jumped
@@ -107,7 +104,6 @@ def product_rank(
     reviews: DataFrame,
     damping: float = DAMPING,
     tolerance: float = RANK_TOLERANCE,
-    checkpoint_every: int = CHECKPOINT_EVERY,
 ) -> DataFrame:
     """PageRank of products on the shared-reviewer graph, computed through the users.
 
@@ -117,13 +113,12 @@ def product_rank(
     with x(q) = rank(q) / W(q) and S(u) = sum of x over u's products, each
     round is two joins with the edge list and never materialises product
     pairs. W(q) = sum over q's users of (their product count - 1). Products
-    with W = 0 spread their rank evenly, so ranks stay positive and sum to 1.
+    with W = 0 spread their rank evenly. They receive none, so all m of them have
+    the rank that every product starts from: (1 - damping) / (n - damping * m).
 
-    Node counts are taken once: per-product shares and per-user sums are
-    broadcast to the edges when their tables are proven small, else joined by
-    shuffle so that adaptive execution can split a product holding a large
-    share of all edges. Ranks are persisted each round and the lineage is cut
-    with a checkpoint every ``checkpoint_every`` rounds.
+    As w is symmetric, the steps can be lengthened by Chebyshev's weights, which
+    reach the same fixed point in about a third of the rounds. Each round is stored,
+    so that Spark plans no earlier one again.
     """
     spark = reviews.sparkSession
     _require_checkpoint_dir(spark)
@@ -137,47 +132,33 @@ def product_rank(
         .select("product_id", F.coalesce("W", F.lit(0)).alias("W"), F.coalesce("k", F.lit(0)).alias("k"))
         .checkpoint()
     )
-    n = ranks.count()
-    few_products = n <= BROADCAST_ROW_LIMIT
-    few_users = degree.count() <= BROADCAST_ROW_LIMIT
+    n, unlinked = ranks.agg(F.count("*"), F.count_if(F.col("W") == 0)).first()
     if n == 0:
         return spark.createDataFrame([], "product_id string, page_rank double")
-    ranks = ranks.withColumn("rank", F.lit(1.0 / n))
-    dangling = ranks.agg(F.sum(F.when(F.col("W") == 0, F.col("rank")))).collect()[0][0] or 0.0
-    previous = None
+    base = (1.0 - damping) / (n - damping * unlinked)
+    ranks = ranks.withColumn("rank", F.when(F.col("W") == 0, base).otherwise(1.0 / n)).withColumn("before", F.col("rank"))
+    weight = 1.0
     for round_no in range(1, MAX_ROUNDS + 1):
         share = F.when(F.col("W") > 0, F.col("rank") / F.col("W")).otherwise(0.0)
         x = ranks.select("product_id", share.alias("x"))
         user_sums = (
-            _lookup_join(edges, x, "product_id", few_products).groupBy("user_id").agg(F.sum("x").alias("s"))
+            _lookup_join(edges, x, "product_id").groupBy("user_id").agg(F.sum("x").alias("s"))
         )
         incoming = (
-            _lookup_join(edges, user_sums, "user_id", few_users)
+            _lookup_join(edges, user_sums, "user_id")
             .groupBy("product_id")
             .agg(F.sum("s").alias("s_in"))
         )
-        base = (1.0 - damping) / n + damping * dangling / n
-        updated = ranks.join(incoming, "product_id", "left").select(
+        received = F.lit(base) + F.lit(damping) * (F.coalesce("s_in", F.lit(0.0)) - F.col("k") * share)
+        ranks = stored(ranks.join(incoming.hint("merge"), "product_id", "left").select(
             "product_id",
             "W",
             "k",
-            (
-                F.lit(base)
-                + F.lit(damping) * (F.coalesce("s_in", F.lit(0.0)) - F.col("k") * share)
-            ).alias("rank"),
-            F.col("rank").alias("_old"),
-        )
-        held = updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
-        change, dangling = updated.agg(
-            F.sum(F.abs(F.col("rank") - F.col("_old"))),
-            F.coalesce(F.sum(F.when(F.col("W") == 0, F.col("rank"))), F.lit(0.0)),
-        ).collect()[0]
-        updated = updated.drop("_old")
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        if previous is not None:
-            previous.unpersist()
-        previous, ranks = held, updated
+            (F.lit(weight) * received + F.lit(1.0 - weight) * F.col("before")).alias("rank"),
+            F.col("rank").alias("before"),
+        ), "ranks")
+        weight = 1.0 / (1.0 - damping**2 / (2.0 if round_no == 1 else 4.0) * weight)
+        change = ranks.agg(F.sum(F.abs(F.col("rank") - F.col("before")))).first()[0]
         if change < tolerance:
             break
     else:

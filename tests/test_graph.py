@@ -138,3 +138,18 @@ def test_co_review_pairs_exact_with_and_without_heavy_users(spark, reviews, sour
     got = {(r.product_a, r.product_b): r.shared_users for r in rows}
     assert len(rows) == len(got)
     assert got == expected
+
+
+@pytest.mark.parametrize("job", [graph.product_rank, graph.co_review_components])
+def test_rounds_send_no_node_table_through_the_driver(spark, monkeypatch, job):
+    joins = []
+    real = graph._lookup_join
+
+    def watched(*args):
+        joins.append(real(*args))
+        return joins[-1]
+
+    monkeypatch.setattr(graph, "_lookup_join", watched)
+    job(_connected_reviews(spark))
+    plans = [joined._jdf.queryExecution().executedPlan().toString() for joined in joins[:2]]
+    assert len(plans) == 2 and not any("Broadcast" in plan for plan in plans)
