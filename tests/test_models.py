@@ -86,3 +86,10 @@ def test_topics_assign_every_review_with_text(spark, reviews):
     rows = summary.collect()
     assert sum(r.reviews for r in rows) == with_text
     assert all(0 <= r.topic < 4 and r.terms for r in rows)
+
+
+def test_training_parts_stay_small_and_keep_every_row(spark):
+    rows = spark.range(9_000).select(F.lit("f").alias("source_file"), F.col("id").alias("line_no")).coalesce(1)
+    parts = text.in_even_parts(rows, part=500).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in parts) == 9_000
+    assert max(row["count"] for row in parts) < 1_000
