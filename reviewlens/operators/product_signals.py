@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from reviewlens.functions import fields as fx
 from reviewlens.sources.workspace import stored
 
+# Reviews whose words one task counts by product.
+PART_REVIEWS = 20_000
+
 
 def product_score_shifts(reviews: DataFrame, min_reviews: int = 10) -> DataFrame:
     """Per product the time at which its reviews part best into earlier and later ones by score.
@@ -45,22 +48,50 @@ def words_used(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+)")))
 
 
-def product_key_words(reviews: DataFrame, n: int = 10, min_reviews: int = 10) -> DataFrame:
+def words_by_product(texts: DataFrame, sizes: DataFrame, total: int, part: int) -> DataFrame:
+    """(product_id, share, word, reviews, scored, total_score): how many of a product's reviews use a word, and their scores.
+
+    ``sizes`` has the number of reviews of each product, ``total`` that of all. Counts take memory for each different
+    word of each product, so the reviews are dealt by product over parts of about ``part`` reviews, however many there
+    are. Those of a product that is large for a part are dealt further: it has a row for a word in each ``share``.
+    """
+    share = F.ceil(F.col("of_product") * 4 / part).alias("shares")
+    large = F.broadcast(sizes.where(F.col("of_product") * 4 > part).select(F.col("product_id").alias("large_id"), share))
+    rows = texts.join(large, F.col("product_id").eqNullSafe(F.col("large_id")), "left")
+    rows = rows.withColumn("share", F.pmod(F.xxhash64("source_file", "line_no"), "shares"))
+    dealt = rows.select("product_id", "share", "score", "text").repartition(parts_of(texts, total, part), "product_id", "share")
+    used = dealt.select("product_id", "share", "score", F.explode(words_used(F.col("text"))).alias("word"))
+    return used.groupBy("product_id", "share", "word").agg(
+        F.count("*").alias("reviews"), F.count("score").alias("scored"), F.sum("score").alias("total_score")
+    )
+
+
+def parts_of(rows: DataFrame, total: int, part: int) -> int:
+    """Parts of about ``part`` of ``total`` rows, or smaller ones if cores would stay idle."""
+    return max(-(-total // part), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def product_key_words(reviews: DataFrame, n: int = 10, min_reviews: int = 10, part: int = PART_REVIEWS) -> DataFrame:
     """(product_id, rank_no, word, excess, reviews, avg_score): the ``n`` words that set a product's reviews apart.
 
     ``excess`` is the share of the product's reviews that use the word less that of all reviews, and must be above 0.
     Equal values rank by word. ``avg_score`` is the mean score of the product's reviews with the word.
+    A task counts the words of about ``part`` reviews.
     """
     texts = reviews.where("text is not null")
     sizes = stored(texts.groupBy("product_id").agg(F.count("*").alias("of_product")), "product-sizes")
     everything = sizes.agg(F.sum("of_product")).first()[0] or 0
-    used = texts.select("product_id", "score", F.explode(words_used(F.col("text"))).alias("word"))
-    counts = stored(used.groupBy("product_id", "word").agg(F.count("*").alias("reviews"), F.avg("score").alias("avg_score")), "product-words")
+    counts = stored(words_by_product(texts, sizes, everything, part), "product-words")
     overall = counts.groupBy("word").agg(F.sum("reviews").alias("of_word"))
+    sums = [F.sum(name).alias(name) for name in ("reviews", "scored", "total_score")]
+    dealt_further = counts.where("share is not null").groupBy("product_id", "word").agg(*sums)
+    by_product = counts.where("share is null").drop("share").unionByName(dealt_further)
     excess = F.col("reviews") / F.col("of_product") - F.col("of_word") / F.lit(everything)
     ranked = (
-        counts.join(sizes.where(F.col("of_product") >= min_reviews), "product_id").join(overall, "word")
+        by_product.join(sizes.where(F.col("of_product") >= min_reviews), "product_id").join(overall, "word")
         .withColumn("excess", excess).where(F.round("excess", 12) > 0)
+        .withColumn("avg_score", F.try_divide("total_score", "scored"))
+        .repartition(parts_of(texts, everything, part), "product_id")
     )
     order = Window.partitionBy("product_id").orderBy(F.desc(F.round("excess", 12)), "word")
     return ranked.withColumn("rank_no", F.row_number().over(order).cast("long")).where(F.col("rank_no") <= n).select(

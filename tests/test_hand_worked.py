@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from reviewlens.operators import product_signals, products, quality, users
 from reviewlens.plans import reports
 
@@ -98,3 +100,18 @@ def test_key_words_of_a_product(spark):
     rows = [{"product_id": "p", "text": "Loud loud and clear", "score": 4.0}, {"product_id": "p", "text": "loud and", "score": None}, {"product_id": "q", "text": "and quiet"}, {"product_id": "q", "text": None}]
     result = found(product_signals.product_key_words(reviews_of(spark, *rows), n=2, min_reviews=2))
     assert result == {("p", 1, "loud", near(1 / 3), 2, 4.0), ("p", 2, "clear", near(1 / 6), 1, 4.0)}
+
+
+def test_key_words_are_counted_in_small_parts(spark):
+    # Made-up reviews: one product has most of them, and each has a word of its own.
+    words = ["".join(chr(97 + int(digit)) for digit in str(i)) for i in range(1000, 1400)]
+    rows = [{"product_id": "large" if i % 4 else f"small {i % 20}", "line_no": i, "text": f"same {word}{' loud' * (i % 4 > 0)}", "score": float(i % 5)} for i, word in enumerate(words)]
+    table = reviews_of(spark, *rows)
+    texts = table.where("text is not null")
+    sizes = texts.groupBy("product_id").agg(F.count("*").alias("of_product"))
+    counts = product_signals.words_by_product(texts, sizes, len(rows), part=40)
+    assert max(row["count"] for row in counts.groupBy(F.spark_partition_id()).count().collect()) < 250
+    assert counts.where("word = 'same'").agg(F.sum("reviews")).first()[0] == len(rows)
+    expected = found(product_signals.product_key_words(table, n=3))
+    assert len(expected) == 6 * 3 and ("large", 1, "loud", 0.25, 300, 2.0) in expected
+    assert found(product_signals.product_key_words(table, n=3, part=40)) == expected
