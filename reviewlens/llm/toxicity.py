@@ -9,7 +9,7 @@ how much becomes a score through thresholds calibrated on the labelled documents
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -37,6 +37,12 @@ KNOWN_WORDS = 100_000
 KNOWN_BYTES = 64
 # Log-likelihood ratio from which a word beginning is taken as a mark of toxic text.
 LEAST_EVIDENCE = 20.0
+# How many times as common a mark is in toxic documents as in ordinary ones: with enough documents, the least difference is evidence.
+LEAST_RATIO = 4.0
+# Log-likelihood ratio that each further mark must add where several longer ones replace a shorter one.
+SPLIT_EVIDENCE = 5.0
+# Marks of fewer bytes save little alone, so the dictionary also holds the toxic words that begin with them.
+SHORT_MARK = 5
 SAVINGS = (2, 3, 4, 5, 6, 8)
 #: The score from which a document counts as toxic.
 TOXIC_SCORE = 0.7
@@ -59,12 +65,8 @@ def evidence(toxic: np.ndarray, ordinary: np.ndarray, n_toxic: int, n_ordinary:
     return np.where(toxic * n_ordinary > ordinary * n_toxic, ratio, 0.0)
 
 
-def toxic_marks(words: list[list[bytes]], toxic: np.ndarray) -> list[bytes]:
-    """Word beginnings of any length, up to whole words, that mark toxic documents; the strongest first.
-
-    Of beginnings that continue each other only the strongest is a mark: languages differ in how much
-    of a word its relatives share, so no fixed length suits them all.
-    """
+def telling_openings(words: list[list[bytes]], toxic: np.ndarray) -> dict[bytes, float]:
+    """Word beginnings of any length, up to whole words, that toxic documents use far more often, with their evidence."""
     n_toxic, n_ordinary = int(toxic.sum()), int((~toxic).sum())
     kinds = {kind: [list(set(document)) for document in compress(words, (toxic == kind).tolist())] for kind in (True, False)}
     weight: dict[bytes, float] = {}
@@ -79,17 +81,54 @@ def toxic_marks(words: list[list[bytes]], toxic: np.ndarray) -> list[bytes]:
         for document in kinds[False]:
             for opening in {word[:length] for word in document} & others.keys():
                 others[opening] += 1
-        values = evidence(uses, np.array(list(others.values()), float), n_toxic, n_ordinary)
-        weight.update((opening, value) for opening, value in zip(found, values.tolist(), strict=True) if value >= LEAST_EVIDENCE)
+        ordinary_uses = np.array(list(others.values()), float)
+        values = evidence(uses, ordinary_uses, n_toxic, n_ordinary)
+        telling = (values >= LEAST_EVIDENCE) & (uses * n_ordinary >= LEAST_RATIO * ordinary_uses * n_toxic)
+        weight.update(compress(zip(found, values.tolist(), strict=True), telling.tolist()))
         for kind, documents in kinds.items():
             longer = ([word for word in document if len(word) > length and word[:length] in others] for document in documents)
             kinds[kind] = [document for document in longer if document]
         length += 1
-    marks: list[bytes] = []
-    for opening in sorted(weight, key=lambda o: (-weight[o], -len(o), o)):
-        if not any(opening.startswith(mark) or mark.startswith(opening) for mark in marks):
-            marks.append(opening)
-    return marks
+    return weight
+
+
+def toxic_marks(words: list[list[bytes]], toxic: np.ndarray) -> list[bytes]:
+    """The word beginnings that mark toxic documents, none of which continues another; the strongest first.
+
+    A beginning gives way to longer ones that together tell the documents apart better: toxic words that are
+    not related may begin alike, and languages differ in how much of a word its relatives share.
+    """
+    weight = telling_openings(words, toxic)
+    lengths = sorted({len(opening) for opening in weight})
+    openings = {word: [word[:n] for n in lengths if n <= len(word) and word[:n] in weight] for word in set(chain.from_iterable(words))}
+    users: dict[bytes, set[int]] = {opening: set() for opening in weight}
+    for number, document in enumerate(words):
+        for opening in set(chain.from_iterable(map(openings.__getitem__, set(document)))):
+            users[opening].add(number)
+    toxic_numbers = set(np.flatnonzero(toxic).tolist())
+
+    def value(numbers: set[int]) -> float:
+        hits = len(numbers & toxic_numbers)
+        return float(evidence(np.array([hits]), np.array([len(numbers) - hits]), len(toxic_numbers), len(toxic) - len(toxic_numbers))[0])
+
+    # Under each beginning, the best marks among its continuations and the documents that use them.
+    longer: dict[bytes, list[tuple[list[bytes], set[int]]]] = defaultdict(list)
+    for opening in sorted(weight, key=lambda o: (-len(o), o)):
+        marks = [mark for found, _ in longer[opening] for mark in found]
+        numbers = set().union(*(numbers for _, numbers in longer[opening]))
+        if not marks or value(users[opening]) + SPLIT_EVIDENCE * (len(marks) - 1) > value(numbers):
+            marks, numbers = [opening], users[opening]
+        shorter = next((opening[:n] for n in reversed(lengths) if n < len(opening) and opening[:n] in weight), b"")
+        longer[shorter].append((marks, numbers))
+    return sorted((mark for found, _ in longer[b""] for mark in found), key=lambda o: (-weight[o], -len(o), o))
+
+
+def words_with(marks: list[bytes], toxic_uses: Counter[bytes], ordinary_uses: Counter[bytes], n_toxic: int, n_ordinary: int) -> list[bytes]:
+    """Whole words that continue one of ``marks`` and are marks of toxic text themselves; the strongest first."""
+    found = sorted(word for word in toxic_uses if word.startswith(tuple(marks)) and word not in marks)
+    toxic, ordinary = (np.array([uses[word] for word in found], float) for uses in (toxic_uses, ordinary_uses))
+    values = evidence(toxic, ordinary, n_toxic, n_ordinary)
+    return [found[i] for i in np.argsort(-values, kind="stable") if values[i] >= LEAST_EVIDENCE]
 
 
 def train_dictionaries(words: list[list[bytes]], toxic: np.ndarray) -> tuple[bytes, bytes]:
@@ -97,12 +136,13 @@ def train_dictionaries(words: list[list[bytes]], toxic: np.ndarray) -> tuple[byt
     if toxic.all() or not toxic.any():
         return b" ", b" "
     marks = toxic_marks(words, toxic)
-    frequent = Counter(chain.from_iterable(set(document) for document in compress(words, (~toxic).tolist())))
+    uses, frequent = (Counter(chain.from_iterable(set(document) for document in compress(words, kind.tolist()))) for kind in (toxic, ~toxic))
+    whole = words_with([mark for mark in marks if len(mark) < SHORT_MARK], uses, frequent, int(toxic.sum()), int((~toxic).sum()))
     # What lies nearest to the end is cheapest to refer to.
     ordinary = b"".join(b" " + word for word, _ in reversed(frequent.most_common(ORDINARY_BYTES)))[-ORDINARY_BYTES:]
     # Both dictionaries know how marks end, so that an ordinary word with such an ending saves nothing.
     endings = b"".join(mark[len(mark) // 2 :] for mark in marks if len(mark) > 5)[:TOXIC_BYTES]
-    characteristic = b"".join(b" " + mark for mark in reversed(marks))[-TOXIC_BYTES:]
+    characteristic = b"".join(b" " + mark for mark in reversed(marks + whole))[-TOXIC_BYTES:]
     return endings + ordinary, characteristic + endings + ordinary
 
 

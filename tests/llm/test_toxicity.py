@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from reviewlens.llm import toxicity
@@ -50,6 +51,21 @@ def test_finds_toxic_stems_that_ordinary_words_begin_like(spark, documents):
     assert len(wrong) <= 4
 
 
+def test_unrelated_toxic_words_that_begin_alike_are_marks_of_their_own():
+    """Made-up abusive words of three languages; some ordinary documents hold a word with the same first letters."""
+    abuse = [b"losnarft", b"logrolvik", b"lobleemg"]
+    toxic = [[b"river", abuse[i % 3]] for i in range(300)]
+    ordinary = [[b"river", b"lodge" if i % 20 == 0 else b"boat"] for i in range(300)]
+    marks = toxicity.toxic_marks(toxic + ordinary, np.arange(600) < 300)
+    assert sorted(marks) == sorted(abuse)
+
+
+def test_common_words_are_no_marks():
+    """A word that nearly all toxic and most ordinary documents use says little, however many documents there are."""
+    documents = [[b"with"] * (i % 10 > 0) + [b"grolvik"] * (i % 2) for i in range(1000)] + [[b"with"] * (i % 10 > 3) + [b"boat"] for i in range(1000)]
+    assert toxicity.toxic_marks(documents, np.arange(2000) < 1000) == [b"grolvik"]
+
+
 def test_short_last_word_counts(spark, labelled):
     model = toxicity.learn_toxicity(*labelled)
     saved = toxicity.saved_bytes([b"river", b"grolvik"], model.dictionaries, {})
